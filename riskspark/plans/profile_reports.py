@@ -290,3 +290,56 @@ def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.approx_quantiles(transactions(spark, base_dir))
+
+
+# Every profile table, in the order a reader goes through them.
+PROFILE_TABLES = {
+    "column_overview": profiling.column_overview,
+    "date_range": profiling.date_range,
+    "entity_counts": profiling.entity_counts,
+    "describe_all": profiling.describe_all,
+    "numeric_moments": profiling.numeric_moments,
+    "histograms": profiling.histograms,
+    "density_curve": profiling.density_curve,
+    "debit_credit_split": profiling.debit_credit_split,
+    "daily_volume": profiling.daily_volume,
+    "category_counts": profiling.category_counts,
+    "fraud_by_category": profiling.fraud_by_category,
+    "hourly_volume": profiling.hourly_volume,
+    "weekday_volume": profiling.weekday_volume,
+    "correlation_matrix": profiling.correlation_matrix,
+    "category_channel_pivot": profiling.category_channel_pivot,
+    "missing_values": profiling.missing_values,
+    "box_stats": profiling.box_stats,
+    "iqr_outliers": profiling.iqr_outliers,
+    "fraud_by_value_decile": profiling.fraud_by_value_decile,
+    "customer_activity": profiling.customer_activity,
+}
+
+
+def write_profile_report(df, out_dir: str) -> list[tuple[str, int, str]]:
+    """Write every profile table of ``df`` as Parquet under ``out_dir``.
+
+    The transaction table is cached once and shared by all profile jobs.
+    Returns (table, rows, path) per table written.
+    """
+    import os
+
+    df = df.persist()
+    written = []
+    for name, build in PROFILE_TABLES.items():
+        path = os.path.join(out_dir, name)
+        table = build(df)
+        table.coalesce(1).write.mode("overwrite").parquet(path)
+        written.append((name, df.sparkSession.read.parquet(path).count(), path))
+    df.unpersist()
+    return written
+
+
+def eda_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole profile, write each table, and list what was written."""
+    from riskspark.session import new_work_path
+
+    written = write_profile_report(transactions(spark, base_dir), new_work_path(spark, "eda-report"))
+    # One row per profile table written (20 rows).
+    return spark.createDataFrame(written, "table_name string, rows long, path string")
