@@ -123,7 +123,7 @@ SELECT is_high_risk, rows, sum(rows) OVER () / (2.0 * rows) AS weight FROM c
 def logistic_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the weighted L2 logistic fit (C = 1) on standardised features."""
     rows = standin_rows(spark, base_dir, with_features=True).persist()
-    pipe, _ = mdl.logistic_pipeline(label=LABEL, C=1.0, penalty="l2")
+    pipe, _ = mdl.logistic_pipeline(label=LABEL, C=1.0, penalty="l2", tol=1e-10)
     fitted = pipe.fit(rows)
     lr = fitted.stages[-1]
     coefs = [(name, float(v)) for name, v in zip(feat.FEATURE_COLUMNS, lr.coefficients.toArray())]

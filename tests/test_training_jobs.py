@@ -39,7 +39,7 @@ def test_balanced_weights_sql(spark, sf_dir):
 
 def test_logistic_matches_newton_solve(spark, sf_dir):
     rows = tj.standin_rows(spark, sf_dir, with_features=True).persist()
-    pipe, _ = mdl.logistic_pipeline(C=1.0, penalty="l2")
+    pipe, _ = mdl.logistic_pipeline(C=1.0, penalty="l2", tol=1e-10)
     fitted = pipe.fit(rows)
     prep = fitted.stages[1].transform(fitted.stages[0].transform(rows))
     pdf = prep.select(*FEATURE_COLUMNS, "is_high_risk").toPandas()
