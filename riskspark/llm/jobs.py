@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import exact_dedup, sharding
+from riskspark.llm import exact_dedup, near_dedup, sharding
 from riskspark.session import new_work_path
 from riskspark.sources.tables import read_table
 
@@ -34,3 +34,8 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     index = exact_dedup.DigestIndex(spark, new_work_path(spark, "digest-index"),
                                     12 + docs.count() // DIGESTS_PER_BUCKET)
     return exact_dedup.deduplicate(docs, index)
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their two-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"), size=2, percent=80)
