@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import exact_dedup, near_dedup, sharding
+from riskspark.llm import exact_dedup, near_dedup, quality, sharding, toxicity
 from riskspark.session import new_work_path
 from riskspark.sources.tables import read_table
 
@@ -13,6 +13,22 @@ N_SHARDS = 16
 # Digests in one bucket of the exact-duplicate index, about 80 MB.
 DIGESTS_PER_BUCKET = 2_000_000
 
+# Labelled documents of one fold in four are held out of every fit.
+N_FOLDS, HELD_OUT_FOLD = 4, 2
+TOXIC_FROM, GOOD_FROM = 0.3, 0.7
+
+
+def held_out() -> Column:
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(N_FOLDS))
+    return fold == HELD_OUT_FOLD
+
+
+def labelled_documents(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
+    """Texts and labels that a classifier may learn from."""
+    labels = read_table(spark, base_dir, "labels").select("doc_id", label)
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return docs.join(labels, "doc_id").filter(~held_out())
+
 
 def shard_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deal all documents into 16 shards of equal row counts and equal source mixture.
@@ -39,3 +55,19 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their two-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"), size=2, percent=80)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score, decision and offending spans of every document."""
+    model = toxicity.fit(labelled_documents(spark, base_dir, "toxic"), "toxic")
+    return toxicity.score(read_table(spark, base_dir, "documents"), model).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "spans")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score and decision of every document."""
+    model = quality.fit(labelled_documents(spark, base_dir, "quality"), "quality")
+    return quality.score(read_table(spark, base_dir, "documents"), model).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

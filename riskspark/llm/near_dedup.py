@@ -24,12 +24,13 @@ def shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     A text of fewer words has one shingle, all its words; one without words has none.
     """
     words = split_words(texts, lower=True)
-    runs = window_hashes(words.hashes, size)
+    hashes = words.hashes
+    runs = window_hashes(hashes, size)
     for first, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
         if end - first >= size:
             yield np.unique(runs[first:end - size + 1])
         else:
-            yield window_hashes(words.hashes[first:end], end - first) if end > first else runs[:0]
+            yield window_hashes(hashes[first:end], end - first) if end > first else runs[:0]
 
 
 def bucket_keys(sets: list[np.ndarray], bands: int, bins: int, probes: np.ndarray) -> np.ndarray:

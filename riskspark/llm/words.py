@@ -1,7 +1,6 @@
 """Hashes of the words and word windows of many texts at once, on numpy arrays.
 
-A word is a maximal run of characters other than space and the ASCII controls
-from tab to carriage return.  All work is on the UTF-8 bytes of an Arrow batch.
+All work is on the UTF-8 bytes of an Arrow batch.
 """
 
 from __future__ import annotations
@@ -13,15 +12,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# What separates words: white space only, or all of ASCII but letters and digits.
 SPACES = b" \t\n\x0b\x0c\r"
+PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 # Words hashed in one go; bounds the size of the numpy arrays.
 BLOCK_BYTES = 1 << 20
 
 # Text handled at once inside a task.
 CHUNK_BYTES = 4 << 20
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(SPACES)] = True
 _CODES = np.random.default_rng(2024).integers(1, 2**64 - 1, 256, np.uint64)
 _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[65:91] = _CODES[97:123]
@@ -67,21 +66,31 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
-    hashes: np.ndarray
+    codes: np.ndarray
 
+    @property
+    def hashes(self) -> np.ndarray:
+        return _hashed(self.data, self.starts, self.ends, self.codes)
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of each text; a null text has none.
+    def heads(self, size: int) -> np.ndarray:
+        """Hash of the first ``size`` bytes of each word."""
+        return _hashed(self.data, self.starts, np.minimum(self.starts + size, self.ends), self.codes)
+
+
+def split_words(texts: pa.Array, lower: bool = False, separators: bytes = SPACES) -> Words:
+    """Find the words of each text, runs free of ``separators``; a null text has none.
 
     ``lower`` hashes A-Z like a-z.
     """
+    separates = np.zeros(256, bool)
+    separates[list(separators)] = True
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~separates[data]
     begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = offsets[:-1][np.diff(offsets) > 0]
     begins[edges] = inside[1 + edges]
@@ -89,7 +98,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     stops[last] = inside[1 + last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets),
-                 _hashed(data, starts, ends, _LOWER_CODES if lower else _CODES))
+                 _LOWER_CODES if lower else _CODES)
 
 
 def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
