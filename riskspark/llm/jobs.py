@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import exact_dedup, near_dedup, quality, sharding, toxicity
+from riskspark.llm import byte_bpe, exact_dedup, near_dedup, quality, sharding, toxicity
 from riskspark.session import new_work_path
 from riskspark.sources.tables import read_table
 
@@ -17,6 +20,13 @@ DIGESTS_PER_BUCKET = 2_000_000
 N_FOLDS, HELD_OUT_FOLD = 4, 2
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
 
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+
+
+def token_ranks(folder: str | None = None) -> bytes:
+    """Content of the rank file in ``folder``, by default the one TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE).read_bytes()
+
 
 def held_out() -> Column:
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(N_FOLDS))
@@ -71,3 +81,13 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.score(read_table(spark, base_dir, "documents"), model).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the bytes they decode to."""
+    ranks = token_ranks()
+    encoded = byte_bpe.encode(read_table(spark, base_dir, "documents"), ranks)
+    joined = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
