@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import byte_bpe, exact_dedup, near_dedup, quality, sharding, toxicity
+from riskspark.llm import byte_bpe, decontamination, exact_dedup, near_dedup, quality, secrets, sharding, toxicity
 from riskspark.session import new_work_path
 from riskspark.sources.tables import read_table
 
@@ -91,3 +91,23 @@ def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return byte_bpe.decode(encoded, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words and benchmark items that every document shares with the benchmark."""
+    found = decontamination.contamination(
+        read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets of every document: counts per known shape, and all spans as text."""
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    shaped = F.filter("spans", lambda s: s["kind"] != secrets.FOUND_AS)
+    return secrets.find_secrets(read_table(spark, base_dir, "documents")).select(
+        "doc_id", *map(count, secrets.SHAPES), F.sha2(written(shaped), 256).alias("base_sha256"),
+        written("spans").alias("spans"))
