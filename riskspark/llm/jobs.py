@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import byte_bpe, decontamination, exact_dedup, near_dedup, quality, secrets, sharding, toxicity
+from riskspark.llm import byte_bpe, decontamination, exact_dedup, near_dedup, quality, secrets, sharding, substring_dedup, toxicity
 from riskspark.session import new_work_path
 from riskspark.sources.tables import read_table
 
@@ -111,3 +111,9 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return secrets.find_secrets(read_table(spark, base_dir, "documents")).select(
         "doc_id", *map(count, secrets.SHAPES), F.sha2(written(shaped), 256).alias("base_sha256"),
         written("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages that earlier ones have."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
