@@ -17,8 +17,8 @@ from riskspark.llm.words import by_size
 
 # How byte-level vocabularies of this kind cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encoded pieces remembered by each Python worker, about 100 MB at most.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
+# Encoded pieces and judged pairs remembered within a task, about 40 MB.
+REMEMBERED, LONGEST_REMEMBERED = 100_000, 64
 
 
 class ByteBpe:
@@ -87,7 +87,7 @@ class ByteBpe:
     def _compatible(self, left: int, right: int) -> bool:
         known = self.judged.get((left, right))
         if known is None:
-            if len(self.judged) >= 4 * REMEMBERED:
+            if len(self.judged) >= REMEMBERED:
                 self.judged.clear()
             known = self.judged[left, right] = self._stands(left, right)
         return known
@@ -130,6 +130,11 @@ class ByteBpe:
             out.append(ids)
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Free what was remembered; the worker may serve other jobs next."""
+        self.pieces.clear()
+        self.judged.clear()
+
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All bytes of the tokens in a row, and where each token ends in them."""
         sizes = self.lengths[ids]
@@ -160,6 +165,7 @@ def encode(df: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
             ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["key", "ids"])
+        codec.forget()
 
     rows = df.select(df[key].alias("key"), df[text].alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

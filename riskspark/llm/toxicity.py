@@ -69,7 +69,7 @@ class ToxicityModel:
 
     def tag(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         words = split_words(texts, lower=True, separators=PUNCTUATION)
-        strength = self.weights[token_features(words)].sum(0)
+        strength = sum(self.weights[kind] for kind in token_features(words))
         return words, marginals(np.exp(np.clip(strength, -30, 30)), words.first, np.exp(self.moves))
 
     def evidence(self, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -132,7 +132,7 @@ def fit(df: DataFrame, label: str, key: str = "doc_id", text: str = "text", roun
     squares, move_squares = np.full(len(model.weights), 1e-8), np.full((2, 2), 1e-8)
     wanted_moves = _moves(target, follows)
     for _ in range(rounds):
-        strength = model.weights[features].sum(0)
+        strength = sum(model.weights[kind] for kind in features)
         given = marginals(np.exp(np.clip(strength, -30, 30)), runs, np.exp(model.moves))
         error = target - given
         busy = np.flatnonzero(np.abs(error) > 1e-7)

@@ -19,7 +19,7 @@ PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 BLOCK_BYTES = 1 << 20
 
 # Text handled at once inside a task.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 19
 
 _CODES = np.random.default_rng(2024).integers(1, 2**64 - 1, 256, np.uint64)
 _LOWER_CODES = _CODES.copy()
@@ -29,7 +29,7 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def by_size(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows with a few MB in ``column``, or one row."""
+    """Cut Arrow batches into runs of rows with about half a MB in ``column``, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
