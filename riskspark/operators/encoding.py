@@ -121,7 +121,7 @@ class WoEModel:
                 sub = (self.table.where(F.col("feature") == f)
                        .select(F.col("category").alias(f"_cat_{f}"), F.col("woe").alias(f"{f}_woe")))
                 out = lookup_join(out.withColumn(f"_cat_{f}", _as_text(f)), sub,
-                                  on=f"_cat_{f}", how="left", lookup_rows=self.entries)
+                                  on=f"_cat_{f}", how="left")
                 out = out.withColumn(f"{f}_woe", F.coalesce(f"{f}_woe", F.lit(0.0))).drop(f"_cat_{f}")
         return out if keep_original else out.drop(*self.features)
 

@@ -108,8 +108,7 @@ def attach_customer_measures(df: DataFrame, measures: DataFrame,
 
     An unseen or null customer keeps null in the other five measures.
     """
-    joined = lookup_join(df, measures, on=customer_col, how="left",
-                         lookup_rows=measure_rows)
+    joined = lookup_join(df, measures, on=customer_col, how="left")
     return joined.withColumn(
         "std_transaction_amount",
         F.coalesce(F.col("std_transaction_amount"), F.lit(0.0)))

@@ -3,22 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are shipped to every executor instead of
-# shuffling the fact table; beyond it the join shuffles both sides and
-# adaptive execution splits hot keys.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``facts`` to a lookup table; Spark ships the lookup if its bytes allow.
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left",
-                lookup_rows: int | None = None) -> DataFrame:
-    """Join ``facts`` to a lookup table whose row count has been measured.
-
-    ``lookup_rows`` is the measured size of ``lookup`` (callers fit the
-    lookup table first, so the count is known).  Without a measured size the
-    join is left to the optimizer.
+    Adaptive execution measures the lookup before it chooses, and splits hot
+    keys where both sides are shuffled.
     """
-    if lookup_rows is not None and lookup_rows <= BROADCAST_MAX_ROWS:
-        lookup = F.broadcast(lookup)
     return facts.join(lookup, on=on, how=how)

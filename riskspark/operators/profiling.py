@@ -81,6 +81,13 @@ def entity_counts(df: DataFrame) -> DataFrame:
                   F.avg(F.col("FraudResult").cast("double")).alias("fraud_rate"))
 
 
+def _for_each(df: DataFrame, names: list[str] | tuple[str, ...], table: DataFrame, key: str,
+              counts: tuple[str, ...] = ()) -> DataFrame:
+    """``table`` with a row for every name; one without values has nulls, and 0 for ``counts``."""
+    every = df.agg(F.count(F.lit(1)).alias("_")).select(F.explode(F.array(*map(F.lit, names))).alias(key))
+    return every.join(table, key, "left").fillna(0, subset=list(counts))
+
+
 def describe_all(df: DataFrame) -> DataFrame:
     """pandas-style ``describe(include='all')`` as one row per column."""
     fields = df.schema.fields
@@ -100,7 +107,8 @@ def describe_all(df: DataFrame) -> DataFrame:
         top = (per_value.join(F.broadcast(summary.select("column_name", F.col("freq").alias("n"))),
                               ["column_name", "n"])
                .groupBy("column_name").agg(F.min("value").alias("top")))
-        parts.append(summary.join(top, "column_name").select(
+        summary = _for_each(df, text_cols, summary.join(top, "column_name"), "column_name", ("count", "unique"))
+        parts.append(summary.select(
             "column_name", F.col("count").cast("long"), F.col("unique").cast("long"), "top",
             F.col("freq").cast("long"),
             *[F.lit(None).cast("double").alias(c)
@@ -155,7 +163,7 @@ def numeric_moments(df: DataFrame, columns: tuple[str, ...] = ("Amount", "Value"
     q = quantile_table(series, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
     n = F.col("n").cast("double")
     skew, kurt = _bias_corrected(n, F.col("g1"), F.col("g2"), F.col("m2"))
-    return (m.join(q, "series").select(
+    return (_for_each(df, columns, m.join(q, "series"), "series", ("n",)).select(
         F.col("series").alias("column_name"), F.col("n").cast("long").alias("n"),
         "mean", "std", "min", "p25", "p50", "p75", "max",
         skew.alias("skewness"), kurt.alias("kurtosis")).orderBy("column_name"))
@@ -417,7 +425,8 @@ def box_stats(df: DataFrame) -> DataFrame:
                .groupBy("series")
                .agg(F.count_if((x < F.col("lower_whisker")) | (x > F.col("upper_whisker")))
                     .alias("outliers")))
-    return (whiskers.join(counted, "series")
+    names = ["amount", "value", "txns_per_customer"]
+    return (_for_each(df, names, whiskers.join(counted, "series"), "series", ("outliers",))
             .select("series", "q1", "median", "q3", "lower_whisker", "upper_whisker",
                     F.col("outliers").cast("long")).orderBy("series"))
 
@@ -442,7 +451,7 @@ def iqr_outliers(df: DataFrame, columns: tuple[str, ...] = ("Amount", "Value"))
     out = counts.select("total", F.explode(F.array(*cells)).alias("c")).select(
         F.col("c.column_name").alias("series"), F.col("c.outliers").cast("long").alias("outliers"),
         (F.col("c.outliers") / F.col("total")).alias("share"))
-    return (q.join(out, "series").select(
+    return (out.join(q, "series", "left").select(
         F.col("series").alias("column_name"), "q1", "q3", "iqr", "lower_fence", "upper_fence",
         "outliers", "share").orderBy("column_name"))
 

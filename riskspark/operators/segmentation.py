@@ -25,8 +25,10 @@ RFM_COLUMNS = ["Recency", "Frequency", "Monetary"]
 
 def default_snapshot(df: DataFrame, time_col: str = "TransactionStartTime") -> dt.datetime | None:
     """Latest event time of the whole table plus one day (a single scalar)."""
-    last = df.agg(F.max(time_col).alias("m")).first()["m"]
-    return None if last is None else last + dt.timedelta(days=1)
+    # As a number: a collected timestamp would depend on this machine's time zone.
+    last = df.agg(F.max(F.unix_micros(time_col)).alias("m")).first()["m"]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return None if last is None else epoch + dt.timedelta(days=1, microseconds=last)
 
 
 def snapshot_at_midnight(day: str | dt.date) -> dt.datetime:

@@ -88,6 +88,12 @@ def training_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_training_table(spark, path)
 
 
+# Rows of a cached partition during a fit: a pass takes well under a second.
+ROWS_PER_FIT_PARTITION = 50_000
+DEFAULT_PARAMS = {"logistic": {"C": 1.0, "penalty": "l2"},
+                  "boosted_trees": {"trees": 100, "max_depth": 3, "learning_rate": 0.1, "subsample": 1.0}}
+
+
 # ---- rows labelled by fixed clusters ----------------------------------------
 
 def standin_rows(spark: SparkSession, base_dir: str, with_features: bool = False) -> DataFrame:
@@ -122,7 +128,7 @@ SELECT is_high_risk, rows, sum(rows) OVER () / (2.0 * rows) AS weight FROM c
 
 def logistic_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the weighted L2 logistic fit (C = 1) on standardised features."""
-    rows = standin_rows(spark, base_dir, with_features=True).persist()
+    rows = fitting_rows(standin_rows(spark, base_dir, with_features=True))
     pipe, _ = mdl.logistic_pipeline(label=LABEL, C=1.0, penalty="l2", tol=1e-10)
     fitted = pipe.fit(rows)
     lr = fitted.stages[-1]
@@ -134,8 +140,8 @@ def logistic_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def boosted_trees_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit boosted trees (100 trees, depth 3, rate 0.1) and report training quality."""
-    rows = standin_rows(spark, base_dir, with_features=True).persist()
-    params = {"trees": 100, "max_depth": 3, "learning_rate": 0.1, "subsample": 1.0}
+    rows = fitting_rows(standin_rows(spark, base_dir, with_features=True))
+    params = DEFAULT_PARAMS["boosted_trees"]
     model = mdl.fit_family("boosted_trees", rows, params, label=LABEL)
     scored = mdl.class_one_probability(model, rows).select(F.lit("boosted_trees").alias("model_name"),
                                                            F.col(LABEL).alias("label"), "p")
@@ -147,7 +153,7 @@ def boosted_trees_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _tuning_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = standin_rows(spark, base_dir, with_features=True)
-    return spl.stratified_split(rows).where(F.col("split") == "train").persist()
+    return spl.stratified_split(rows).where(F.col("split") == "train").transform(fitting_rows)
 
 
 def tune_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,14 +224,29 @@ def train_and_select(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, base_dir: str, family: str | None = None) -> PipelineModel:
-    """Load a saved pipeline for ``base_dir`` (the winner by default), training first if none."""
+    """Load a saved pipeline for ``base_dir``: the winner of a training run by default.
+
+    Where no training run has saved one, the family (logistic by default) is
+    fitted once with its default parameters on the labelled rows, and saved.
+    """
     store = model_store(spark, base_dir)
     marker = os.path.join(store, "winner")
-    if not path_exists(spark, marker):
-        train_and_select(spark, base_dir)
     if family is None:
-        family = spark.read.json(marker).first()["winner"]
-    return load_model(spark, os.path.join(store, family))
+        family = spark.read.json(marker).first()["winner"] if path_exists(spark, marker) else "logistic"
+    path = os.path.join(store, family)
+    if not path_exists(spark, path):
+        rows = fitting_rows(standin_rows(spark, base_dir, with_features=True))
+        mdl.fit_family(family, rows, DEFAULT_PARAMS[family], label=LABEL).write().overwrite().save(path)
+        rows.unpersist()
+    return load_model(spark, path)
+
+
+def fitting_rows(rows: DataFrame) -> DataFrame:
+    """Cache rows for the many passes of a fit, in partitions of a worthwhile size."""
+    n_partitions = 1 + rows.count() // ROWS_PER_FIT_PARTITION
+    rows = rows.coalesce(n_partitions).persist()
+    rows.count()
+    return rows
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
@@ -270,9 +291,11 @@ def score_frame(model: PipelineModel, features: DataFrame, keep: list[str]) -> D
 
 
 def score_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    txns = transactions(spark, base_dir)
+    if txns.isEmpty():
+        raise ValueError("input to score is empty")
     model = saved_model(spark, base_dir)
-    features = feat.transaction_features(transactions(spark, base_dir))
-    scored = score_frame(model, features, ["TransactionId"]).persist()
+    scored = score_frame(model, feat.transaction_features(txns), ["TransactionId"])
     for r in sc.score_summary(scored, []).collect():
         log.info("%s: %d rows", r["risk_label"], r["rows"])
     return scored.select("TransactionId", "risk_probability", "risk_label")
@@ -287,14 +310,15 @@ def loan_offer_batch(spark: SparkSession, base_dir: str, profile: str = "moderat
 
 def score_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The score_requests table read as a stream and scored by the saved winner."""
-    from riskspark.sources.tables import table_path
+    from riskspark.sources.tables import stream_source
     from riskspark.streaming.request_stream import run_request_stream
 
     model = saved_model(spark, base_dir)
     work = new_work_path(spark, "request-stream")
+    source, file_glob = stream_source(spark, base_dir, "score_requests")
     return run_request_stream(
-        spark, model, base_dir, os.path.join(work, "responses"), os.path.join(work, "rejected"),
-        os.path.join(work, "checkpoint"), file_glob=os.path.basename(table_path(base_dir, "score_requests")))
+        spark, model, source, os.path.join(work, "responses"), os.path.join(work, "rejected"),
+        os.path.join(work, "checkpoint"), file_glob=file_glob)
 
 
 BALANCED_WEIGHTS_SQL = BALANCED_WEIGHTS_SQL.replace("__LABELS__", RISK_LABELS_SQL)

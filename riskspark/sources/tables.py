@@ -92,3 +92,19 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 path_exists = _path_exists
+
+
+def stream_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern under which a file stream finds a table.
+
+    A table is one Parquet file or a folder of part files; a missing one raises
+    FileNotFoundError.
+    """
+    path = table_path(base_dir, name)
+    if not _path_exists(spark, path):
+        raise FileNotFoundError(f"table not found: {path}")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, "*.parquet"
+    return base_dir, os.path.basename(path)

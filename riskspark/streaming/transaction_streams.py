@@ -20,7 +20,7 @@ from riskspark.functions.numeric import floor_days
 from riskspark.operators.features import fit_customer_measures
 from riskspark.operators.segmentation import _micros
 from riskspark.session import new_work_path
-from riskspark.sources.tables import TXN_SCHEMA, normalize_transactions, table_path
+from riskspark.sources.tables import TXN_SCHEMA, normalize_transactions, stream_source
 from riskspark.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available
 
 RFM_STREAM_SNAPSHOT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -88,8 +88,8 @@ def daily_volume_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
 def _run_on_table(job, spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     work = new_work_path(spark, name)
-    return job(spark, base_dir, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
-               file_glob=os.path.basename(table_path(base_dir, "txn_log")))
+    source, file_glob = stream_source(spark, base_dir, "txn_log")
+    return job(spark, source, os.path.join(work, "out"), os.path.join(work, "checkpoint"), file_glob=file_glob)
 
 
 def customer_aggregates_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
