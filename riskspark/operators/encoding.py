@@ -18,8 +18,6 @@ from riskspark.operators.joins import lookup_join
 from riskspark.operators.quantiles import long_series, quantiles_to_driver
 
 WOE_FEATURES = ["ProductCategory", "ChannelId", "ProviderId", "PricingStrategy"]
-# Fitted lookup tables up to this many entries are inlined as map literals.
-INLINE_MAX_ENTRIES = 50_000
 
 
 def _as_text(c: str) -> Column:
@@ -89,7 +87,6 @@ class WoEModel:
     """Fitted WoE per (feature, category); unknown, rare and null map to 0.0."""
 
     table: DataFrame          # feature, category, woe (rounded)
-    entries: int
     features: list[str]
 
     @classmethod
@@ -99,30 +96,15 @@ class WoEModel:
         table = (woe_stats(df, features, target, min_samples, smoothing)
                  .select("feature", "category", round_half_even("woe", 4).alias("woe")))
         table = table.persist()
-        return cls(table=table, entries=table.count(), features=features)
+        return cls(table=table, features=features)
 
     def transform(self, df: DataFrame, keep_original: bool = False) -> DataFrame:
-        if self.entries <= INLINE_MAX_ENTRIES:
-            lookup = {}
-            for r in self.table.collect():
-                lookup.setdefault(r["feature"], []).append((r["category"], r["woe"]))
-            cols = {}
-            for f in self.features:
-                pairs = lookup.get(f, [])
-                if pairs:
-                    m = F.create_map(*[x for k, v in pairs for x in (F.lit(k), F.lit(float(v)))])
-                    cols[f"{f}_woe"] = F.coalesce(m[_as_text(f)], F.lit(0.0))
-                else:
-                    cols[f"{f}_woe"] = F.lit(0.0)
-            out = df.withColumns(cols)
-        else:
-            out = df
-            for f in self.features:
-                sub = (self.table.where(F.col("feature") == f)
-                       .select(F.col("category").alias(f"_cat_{f}"), F.col("woe").alias(f"{f}_woe")))
-                out = lookup_join(out.withColumn(f"_cat_{f}", _as_text(f)), sub,
-                                  on=f"_cat_{f}", how="left")
-                out = out.withColumn(f"{f}_woe", F.coalesce(f"{f}_woe", F.lit(0.0))).drop(f"_cat_{f}")
+        out = df
+        for f in self.features:
+            sub = (self.table.where(F.col("feature") == f)
+                   .select(F.col("category").alias(f"_cat_{f}"), F.col("woe").alias(f"{f}_woe")))
+            out = lookup_join(out.withColumn(f"_cat_{f}", _as_text(f)), sub, on=f"_cat_{f}", how="left")
+            out = out.withColumn(f"{f}_woe", F.coalesce(f"{f}_woe", F.lit(0.0))).drop(f"_cat_{f}")
         return out if keep_original else out.drop(*self.features)
 
 
@@ -188,21 +170,13 @@ def impute_mode(df: DataFrame, columns: list[str], modes: dict[str, str | None]
                            else F.col(c) for c in columns})
 
 
-MAX_ONE_HOT_CATEGORIES = 100_000
-
-
 def fit_categories(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """Distinct non-null values per column in code-point order (the one-hot width)."""
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), _as_text(c).alias("value")) for c in columns]))
         .alias("s")).select("s.column_name", "s.value").where(F.col("value").isNotNull())
-    per = stacked.distinct()
-    sizes = {r["column_name"]: r["k"] for r in per.groupBy("column_name").agg(F.count(F.lit(1)).alias("k")).collect()}
-    for c, k in sizes.items():
-        if k > MAX_ONE_HOT_CATEGORIES:
-            raise ValueError(f"{c} has {k} categories; too many for dense indicators")
     cats: dict[str, list[str]] = {c: [] for c in columns}
-    for r in per.collect():
+    for r in stacked.distinct().collect():
         cats[r["column_name"]].append(r["value"])
     # Python's string order is code-point order, as required.
     return {c: sorted(v) for c, v in cats.items()}
@@ -211,4 +185,5 @@ def fit_categories(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
 def one_hot_array(col: str, categories: list[str]) -> Column:
     """0/1 per category; a null or unseen value gives all zeros."""
     x = _as_text(col)
-    return F.array(*[F.coalesce((x == F.lit(cat)).cast("int"), F.lit(0)) for cat in categories])
+    known = F.array(*map(F.lit, categories)).cast("array<string>")
+    return F.transform(known, lambda category: F.coalesce((x == category).cast("int"), F.lit(0)))

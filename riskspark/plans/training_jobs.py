@@ -44,16 +44,18 @@ def build_labelled_dataset_frame(txns: DataFrame, output_path: str | None = None
     Writes Parquet when ``output_path`` is given; logs label counts and warns
     when the high-risk share of customers is outside 10-60%.
     """
-    txns = txns.persist()
     clustered = seg.rfm_kmeans(seg.compute_rfm(txns), runs=runs).persist()
     labels = seg.label_customers(clustered)
     seg.warn_on_label_share(seg.label_distribution(labels))
-    features = feat.transaction_features(txns, keep_keys=("TransactionId", "CustomerId"))
-    out = (features.join(labels.select("CustomerId", LABEL), "CustomerId", "left")
-           .select("TransactionId", *feat.TEXT_COLUMNS, *feat.FEATURE_COLUMNS,
-                   F.col(LABEL).cast("int").alias(LABEL)))
+    # The label joins the customer table, so transactions meet customers only once.
+    customers = feat.CustomerMeasures.fit(txns)
+    customers.table = customers.table.join(
+        labels.select("CustomerId", F.col(LABEL).cast("int").alias(LABEL)), "CustomerId", "left")
+    out = feat.transaction_features(txns, customers, keep_keys=("TransactionId", LABEL)).select(
+        "TransactionId", *feat.TEXT_COLUMNS, *feat.FEATURE_COLUMNS, LABEL)
     if output_path:
         out.write.mode("overwrite").parquet(output_path)
+        clustered.unpersist()
         return out.sparkSession.read.parquet(output_path)
     return out
 
@@ -157,7 +159,9 @@ def _tuning_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tune_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
-    points, _ = mdl.grid_search("logistic", _tuning_rows(spark, base_dir), label=LABEL)
+    rows = _tuning_rows(spark, base_dir)
+    points = mdl.logistic_points(rows, label=LABEL)
+    rows.unpersist()
     return spark.createDataFrame(
         [(float(p["C"]), p["penalty"], p["mean_roc_auc"], p["is_best"]) for p in points],
         "C double, penalty string, mean_roc_auc double, is_best boolean")

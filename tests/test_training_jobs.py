@@ -6,6 +6,7 @@ from riskspark.operators import models as mdl
 from riskspark.operators import splitting as spl
 from riskspark.operators.features import FEATURE_COLUMNS
 from riskspark.plans import training_jobs as tj
+from riskspark.sources.tables import transactions
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
@@ -95,3 +96,14 @@ def test_grid_search_small(spark, sf_dir):
                                    parallelism=2)
     assert len(points) == 2 and sum(p["is_best"] for p in points) == 1
     assert all(0.0 <= p["mean_roc_auc"] <= 1.0 for p in points)
+
+
+def test_labelled_dataset_has_a_row_per_transaction(spark, small_dir):
+    txns = transactions(spark, small_dir)
+    out = tj.build_labelled_dataset(spark, small_dir).join(
+        txns.select("TransactionId", "CustomerId").distinct(), "TransactionId").persist()
+    assert out.count() == txns.count()
+    assert len(out.columns) == 22
+    assert out.where("CustomerId IS NULL AND is_high_risk IS NOT NULL").isEmpty()
+    assert out.groupBy("CustomerId").agg(F.count_distinct("is_high_risk").alias("n")).where("n > 1").isEmpty()
+    assert {r.is_high_risk for r in out.select("is_high_risk").distinct().collect()} >= {0, 1}
