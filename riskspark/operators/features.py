@@ -48,9 +48,12 @@ def temporal_features(df: DataFrame, time_col: str = "TransactionStartTime",
 
 
 def fit_customer_measures(df: DataFrame, customer_col: str = "CustomerId",
-                          amount_col: str = "Amount", value_col: str = "Value") -> DataFrame:
+                          amount_col: str = "Amount", value_col: str = "Value",
+                          per: tuple[str, ...] = ()) -> DataFrame:
     """Per customer: sum, mean, count and sample std of amounts; sum and mean of values.
 
+    ``per`` names further columns to group by, such as a month.
+
     Rows without a customer are left out.  A sum over no values is 0, a mean
     over none is null, the std is null below two values.  One shuffle, with
     map-side partial aggregation, so a customer holding a large share of the
@@ -59,7 +62,7 @@ def fit_customer_measures(df: DataFrame, customer_col: str = "CustomerId",
     amount = F.col(amount_col)
     value = F.col(value_col)
     return (df.where(F.col(customer_col).isNotNull())
-            .groupBy(customer_col)
+            .groupBy(customer_col, *per)
             .agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("total_transaction_amount"),
                  F.avg(amount).alias("avg_transaction_amount"),
                  F.count(amount).alias("transaction_count"),

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.functions.calendar import utc_date
 from riskspark.operators import encoding as enc
 from riskspark.operators import features as feat
 from riskspark.plans.segments import RISK_LABELS_SQL, standin_risk_labels
@@ -50,6 +51,23 @@ def customer_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 CUSTOMER_AGGREGATES_SQL = _MEASURES_SQL.format(source="txn_log")
 
+
+def customer_measures_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer measures of each calendar month (UTC), to see how customers change over time."""
+    dated = transactions(spark, base_dir).where(F.col("TransactionStartTime").isNotNull())
+    monthly = dated.withColumn("month", F.trunc(utc_date("TransactionStartTime"), "month"))
+    return feat.fit_customer_measures(monthly, per=("month",))
+
+
+CUSTOMER_MEASURES_BY_PERIOD_SQL = """
+SELECT CustomerId, CAST(date_trunc('month', TransactionStartTime AT TIME ZONE 'UTC') AS DATE) AS month,
+       coalesce(sum(Amount), 0.0) AS total_transaction_amount, avg(Amount) AS avg_transaction_amount,
+       count(Amount) AS transaction_count, stddev_samp(Amount) AS std_transaction_amount,
+       coalesce(sum(Value), 0.0) AS total_value, avg(Value) AS avg_value
+FROM txn_log WHERE CustomerId IS NOT NULL AND TransactionStartTime IS NOT NULL
+GROUP BY ALL
+"""
+
 SPLIT_TIME = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
 

@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows, duckdb_rows
 CASES = [
     ("temporal_features", fj.temporal_features, fj.TEMPORAL_FEATURES_SQL),
     ("customer_aggregates", fj.customer_aggregates, fj.CUSTOMER_AGGREGATES_SQL),
+    ("customer_measures_by_period", fj.customer_measures_by_period, fj.CUSTOMER_MEASURES_BY_PERIOD_SQL),
     ("join_customer_aggregates", fj.join_customer_aggregates, fj.JOIN_CUSTOMER_AGGREGATES_SQL),
     ("log_transform", fj.log_transform, fj.LOG_TRANSFORM_SQL),
     ("transaction_features", fj.transaction_features, fj.TRANSACTION_FEATURES_SQL),
