@@ -7,11 +7,13 @@ folder.  ``*_SQL`` constants state the same results in SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskspark.functions.decisions import RISK_PROFILES, risk_decision_sql
+from riskspark.functions.decisions import risk_decision as decide
 from riskspark.operators import evaluation as ev
 from riskspark.operators import scoring as sc
-from riskspark.sources.tables import read_table
+from riskspark.sources.tables import read_table, transactions
 
 
 def holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,14 +122,44 @@ def risk_decision(spark: SparkSession, base_dir: str, profile: str = "moderate")
 RISK_DECISION_SQL = f"SELECT score_id, p, {risk_decision_sql('p', 'moderate')} FROM holdout_scores"
 
 
+def decisions_of_all_profiles(scores: DataFrame) -> DataFrame:
+    """One row per score and risk profile, in one scan of the scores."""
+    decisions = F.explode(F.array(*[decide("p", name) for name in RISK_PROFILES]))
+    return scores.withColumn("decided", decisions).select(*scores.columns, "decided.*")
+
+
 def risk_decision_all_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    scores = holdout_scores(spark, base_dir).select("score_id", "p")
-    out = None
-    for name in RISK_PROFILES:
-        part = sc.with_decision(scores, "p", name)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return decisions_of_all_profiles(holdout_scores(spark, base_dir).select("score_id", "p"))
 
 
 RISK_DECISION_ALL_PROFILES_SQL = "\nUNION ALL ".join(
     f"SELECT score_id, p, {risk_decision_sql('p', name)} FROM holdout_scores" for name in RISK_PROFILES)
+
+
+def policy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credit that each risk profile would have granted on scores with known outcomes.
+
+    The amount requested is the transaction's Value, 0 where the log lacks it.
+    Re-delivered transactions are copies and count once.
+    """
+    amounts = transactions(spark, base_dir).groupBy("TransactionId").agg(F.max("Value").alias("requested"))
+    scores = (holdout_scores(spark, base_dir).select("model_name", "TransactionId", "label", "p")
+              .join(amounts, "TransactionId", "left").fillna(0.0, ["requested"]))
+    granted = F.col("credit_limit_pct") * F.col("requested")
+    high_risk = F.col("label") == 1
+    return (decisions_of_all_profiles(scores).groupBy("model_name", "profile_used", "risk_band")
+            .agg(F.count(F.lit(1)).alias("scores"), F.count_if(high_risk).alias("high_risk_scores"),
+                 F.sum("requested").alias("requested"), F.sum(granted).alias("granted"),
+                 F.sum(F.when(high_risk, granted).otherwise(0.0)).alias("granted_high_risk")))
+
+
+POLICY_BACKTEST_SQL = f"""
+WITH decided AS ({RISK_DECISION_ALL_PROFILES_SQL}),
+amounts AS (SELECT DISTINCT TransactionId, Value FROM txn_log)
+SELECT s.model_name, d.profile_used, d.risk_band, count(*) AS scores,
+       count(*) FILTER (s.label = 1) AS high_risk_scores, sum(coalesce(a.Value, 0.0)) AS requested,
+       sum(d.credit_limit_pct * coalesce(a.Value, 0.0)) AS granted,
+       coalesce(sum(d.credit_limit_pct * coalesce(a.Value, 0.0)) FILTER (s.label = 1), 0.0) AS granted_high_risk
+FROM holdout_scores s JOIN decided d USING (score_id) LEFT JOIN amounts a ON a.TransactionId = s.TransactionId
+GROUP BY ALL
+"""

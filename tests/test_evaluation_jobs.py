@@ -16,6 +16,7 @@ CASES = [
     ("score_summary", ej.score_summary, ej.SCORE_SUMMARY_SQL),
     ("risk_decision", ej.risk_decision, ej.RISK_DECISION_SQL),
     ("risk_decision_all_profiles", ej.risk_decision_all_profiles, ej.RISK_DECISION_ALL_PROFILES_SQL),
+    ("policy_backtest", ej.policy_backtest, ej.POLICY_BACKTEST_SQL),
 ]
 
 
