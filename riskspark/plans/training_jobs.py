@@ -4,9 +4,10 @@
 attaches it to every transaction's features.  ``train_and_select`` tunes
 both model families on it, evaluates them on a stratified holdout, saves
 both fitted pipelines under the session's working folder and names the
-winner; scoring jobs load the saved winner.  Jobs that check the relational
-steps around a fit (split, weights, the logistic fit, tuning) use fixed
-rule-based customer clusters, so their inputs are reproducible.
+winner; scoring jobs load the saved winner, or tune the logistic model alone
+where there is none.  Jobs that check the relational steps around a fit
+(split, weights, the logistic fit, tuning) use fixed rule-based customer
+clusters, so their inputs are reproducible.
 """
 
 from __future__ import annotations
@@ -184,13 +185,17 @@ def model_store(spark: SparkSession, base_dir: str) -> str:
     return os.path.join(work_dir(spark), "models", digest)
 
 
+def holdout_split(processed: DataFrame) -> DataFrame:
+    """One row per labelled transaction, dealt into training folds and the holdout."""
+    return spl.stratified_split(processed.where(F.col(LABEL).isNotNull()).dropDuplicates(["TransactionId"]))
+
+
 def train_and_select_frame(processed: DataFrame, store: str, parallelism: int = 8) -> tuple[DataFrame, str, str]:
     """Tune, evaluate on the holdout, save both pipelines; returns (metrics, winner, path)."""
     spark = processed.sparkSession
     if LABEL not in processed.columns:
         raise ValueError(f"processed table has no target column {LABEL!r}")
-    rows = (processed.where(F.col(LABEL).isNotNull()).dropDuplicates(["TransactionId"]))
-    split = spl.stratified_split(rows).persist()
+    split = holdout_split(processed).persist()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     results, scored = [], None
@@ -230,13 +235,15 @@ def train_and_select(spark: SparkSession, base_dir: str) -> DataFrame:
 def saved_model(spark: SparkSession, base_dir: str, family: str | None = None) -> PipelineModel:
     """Load a saved pipeline for ``base_dir``: the winner of a training run by default.
 
-    Where no training run has saved one, the family (logistic by default) is
-    fitted once with its default parameters on the labelled rows, and saved.
+    Where no training run has named a winner, the logistic model is tuned as
+    in such a run and saved.  A ``family`` asked for by name that is not saved
+    is fitted once with its default parameters on rows labelled by fixed clusters.
     """
     store = model_store(spark, base_dir)
     marker = os.path.join(store, "winner")
-    if family is None:
-        family = spark.read.json(marker).first()["winner"] if path_exists(spark, marker) else "logistic"
+    if family is None and not path_exists(spark, marker):
+        return tuned_logistic(spark, base_dir)
+    family = family or spark.read.json(marker).first()["winner"]
     path = os.path.join(store, family)
     if not path_exists(spark, path):
         rows = fitting_rows(standin_rows(spark, base_dir, with_features=True))
@@ -245,6 +252,24 @@ def saved_model(spark: SparkSession, base_dir: str, family: str | None = None) -
     return load_model(spark, path)
 
 
+def tuned_logistic(spark: SparkSession, base_dir: str) -> PipelineModel:
+    """The logistic model that a training run would choose, without waiting for the trees.
+
+    Searched for once and saved in a folder of its own beside the models of training runs.
+    """
+    path = os.path.join(model_store(spark, base_dir), "tuned_logistic")
+    if not path_exists(spark, path):
+        # Read back from files, so that none of the many passes plans the split again.
+        rows = new_work_path(spark, "training-part")
+        holdout_split(build_labelled_dataset(spark, base_dir)).where(F.col("split") == "train").write.parquet(rows)
+        train = fitting_rows(spark.read.parquet(rows))
+        points, best = mdl.grid_search("logistic", train, label=LABEL)
+        log.info("tuned logistic model: %s", mdl.params_text(next(p for p in points if p["is_best"])))
+        best.write().overwrite().save(path)
+        train.unpersist()
+    return load_model(spark, path)
+
+
 def fitting_rows(rows: DataFrame) -> DataFrame:
     """Cache rows for the many passes of a fit, in partitions of a worthwhile size."""
     n_partitions = 1 + rows.count() // ROWS_PER_FIT_PARTITION

@@ -107,3 +107,12 @@ def test_labelled_dataset_has_a_row_per_transaction(spark, small_dir):
     assert out.where("CustomerId IS NULL AND is_high_risk IS NOT NULL").isEmpty()
     assert out.groupBy("CustomerId").agg(F.count_distinct("is_high_risk").alias("n")).where("n > 1").isEmpty()
     assert {r.is_high_risk for r in out.select("is_high_risk").distinct().collect()} >= {0, 1}
+
+
+def test_scoring_without_a_training_run_tunes_on_the_risk_label(spark, small_dir):
+    split = spl.stratified_split(tj.build_labelled_dataset(spark, small_dir).where("is_high_risk IS NOT NULL")
+                                 .dropDuplicates(["TransactionId"]))
+    _, wanted = mdl.grid_search("logistic", split.where("split = 'train'").persist())
+    found = tj.saved_model(spark, small_dir)
+    assert found.stages[-1].getRegParam() == pytest.approx(wanted.stages[-1].getRegParam())
+    assert np.allclose(found.stages[-1].coefficients.toArray(), wanted.stages[-1].coefficients.toArray(), atol=1e-3)
