@@ -29,13 +29,38 @@ def _windows(hashes: Column, size: Column | int) -> Column:
         F.slice(hashes, at, size)).alias("ngram"), (F.lit(0) + size).alias("size")))
 
 
+def _phrase(words: str, at: str, size: str) -> Column:
+    """The words of a window as one string; no word holds a space."""
+    return F.array_join(F.slice(F.col(words), F.col(at), F.col(size)), " ")
+
+
+def _confirmed(rows: DataFrame, likely: DataFrame, grams: DataFrame) -> DataFrame:
+    """(owner, hits): the likely hits of each key whose words are those of the n-gram.
+
+    Only documents with a likely hit are exchanged and split into words again.
+    """
+    places = (likely.select("key", F.explode("places").alias("p")).select("key", "p.*")
+              .join(grams.select("ngram", "size", "phrase").distinct(), ["ngram", "size"])
+              .groupBy(F.col("key").alias("owner"))
+              .agg(F.collect_set(F.struct("at", "size", "phrase")).alias("places")))
+    places = staged(places, "places")
+    owners = places.select("owner")
+    if owners.count() <= BROADCAST_NGRAMS:
+        rows = rows.join(F.broadcast(owners), F.col("key").eqNullSafe(F.col("owner")), "left_semi")
+    return (rows.join(places, F.col("key").eqNullSafe(F.col("owner")))
+            .select("owner", words_of(F.col("text")).alias("words"), "places")
+            .select("owner", "words", F.explode("places").alias("p"))
+            .filter(_phrase("words", "p.at", "p.size") == F.col("p.phrase"))
+            .groupBy("owner").agg(F.collect_set("p").alias("hits")))
+
+
 def contamination(df: DataFrame, items: DataFrame, size: int = 10, key: str = "doc_id",
                   text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """How much of each document also stands in a benchmark.
 
     Every run of ``size`` words of an item is looked for; an item of fewer
-    words, but not none, is looked for as a whole.  A document word inside any
-    occurrence is hit.  Returns ``key, n_words, n_hit, n_items, items``, the
+    words, but not none, is looked for as a whole.  Occurrences are found by hash
+    and confirmed by their words.  A document word inside any occurrence is hit.  Returns ``key, n_words, n_hit, n_items, items``, the
     last sorted as strings and without repeats.
 
     Null texts have no words, and rows without an item id count as hits but not
@@ -43,29 +68,36 @@ def contamination(df: DataFrame, items: DataFrame, size: int = 10, key: str = "d
     of its longest row.  With no items nothing is hit; other columns are not
     looked at.
     """
-    hashed = lambda column: F.transform(words_of(column), lambda w: F.xxhash64(w))
-    grams = (items.select(items[item].cast("string").alias("item"), hashed(items[item_text]).alias("words"))
+    hashed = lambda words: F.transform(words, lambda w: F.xxhash64(w))
+    grams = (items.select(items[item].cast("string").alias("item"), words_of(items[item_text]).alias("words"))
              .filter(F.size("words") > 0)
-             .withColumn("size", F.least(F.size("words"), F.lit(size)))
-             .select("item", "size", F.explode(_windows(F.col("words"), F.col("size"))["ngram"]).alias("ngram"))
+             .select("item", "words", hashed(F.col("words")).alias("hashes"),
+                     F.least(F.size("words"), F.lit(size)).alias("size"))
+             .select("item", "words", F.explode(_windows(F.col("hashes"), F.col("size"))).alias("w"))
+             .select("item", "w.size", "w.ngram", _phrase("words", "w.at", "w.size").alias("phrase"))
              .distinct())
     grams = staged(grams, "ngrams")
     wanted = grams.select("ngram", "size").distinct()
     sizes = sorted(row["size"] for row in wanted.select("size").distinct().collect())
     if wanted.count() <= BROADCAST_NGRAMS:
         wanted = F.broadcast(wanted)
-    rows = df.select(df[key].alias("key"), hashed(df[text]).alias("words"))
+    rows = df.select(df[key].alias("key"), hashed(words_of(df[text])).alias("words"))
     windows = F.concat(*[_windows(F.col("words"), n) for n in sizes or [size]])
     # A marker row keeps documents without windows and carries the word count.
     marker = F.array(F.struct(F.lit(0).alias("at"), F.lit(0).cast("long").alias("ngram"), F.lit(0).alias("size")))
     seen = rows.select("key", F.size("words").alias("n_words"), F.explode(F.concat(marker, windows)).alias("w"))
     found = seen.select("key", "n_words", "w.*").join(wanted.withColumn("hit", F.lit(True)), ["ngram", "size"], "left")
-    hits = staged(found.filter("hit OR at = 0").groupBy("key").agg(
+    likely = staged(found.filter("hit OR at = 0").groupBy("key").agg(
         F.max("n_words").cast("long").alias("n_words"),
-        F.collect_set(F.when(F.col("hit"), F.struct("at", "size", "ngram"))).alias("hits")), "hits")
+        F.collect_set(F.when(F.col("hit"), F.struct("at", "size", "ngram"))).alias("places")), "likely-hits")
+    hits = staged(likely.select("key", "n_words").join(
+        _confirmed(df.select(df[key].alias("key"), df[text].alias("text")), likely, grams),
+        F.col("key").eqNullSafe(F.col("owner")), "left").select(
+        "key", "n_words", F.coalesce("hits", F.array().cast("array<struct<at:int,size:int,phrase:string>>")).alias("hits")),
+        "hits")
     covered = F.flatten(F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + h["size"] - 1)))
-    named = (hits.select("key", F.explode(F.array_distinct("hits.ngram")).alias("ngram"))
-             .join(grams.select("ngram", "item").distinct(), "ngram")
+    named = (hits.select("key", F.explode(F.array_distinct("hits.phrase")).alias("phrase"))
+             .join(grams.select("phrase", "item").distinct(), "phrase")
              .groupBy(F.col("key").alias("owner")).agg(F.array_sort(F.collect_set("item")).alias("items")))
     items_found = F.coalesce("items", F.array().cast("array<string>"))
     return hits.join(named, F.col("key").eqNullSafe(F.col("owner")), "left").select(

@@ -146,6 +146,14 @@ def test_benchmark_words_are_hit(spark, docs, empty, texts):
     assert decontamination.contamination(docs, items.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_equal_hashes_of_other_words_are_no_hit(spark, docs, texts, monkeypatch):
+    item = " ".join(texts[30].split(" ")[10:24])
+    items = spark.createDataFrame([(1, item), (2, "one")], "item_id long, text string")
+    wanted = sorted(decontamination.contamination(docs, items).collect())
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
+    assert sorted(decontamination.contamination(docs, items).collect()) == wanted
+
+
 def test_secrets_are_found_by_shape_and_by_randomness(spark, rng):
     # Made-up credentials.
     symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
