@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import byte_bpe, decontamination, exact_dedup, near_dedup, quality, secrets, sharding, substring_dedup, toxicity
+from riskspark.llm import alignment, byte_bpe, decontamination, exact_dedup, language, near_dedup, quality, secrets, sharding, substring_dedup, toxicity
 from riskspark.session import new_work_path
 from riskspark.sources.tables import read_table
 
@@ -20,12 +20,12 @@ DIGESTS_PER_BUCKET = 2_000_000
 N_FOLDS, HELD_OUT_FOLD = 4, 2
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, PIECES_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 
-def token_ranks(folder: str | None = None) -> bytes:
-    """Content of the rank file in ``folder``, by default the one TOKENIZER_DIR names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE).read_bytes()
+def token_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
+    """Content of a tokenizer's file in ``folder``, by default the one TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def held_out() -> Column:
@@ -93,6 +93,22 @@ def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main language of every document, learned from those whose language is known."""
+    docs = read_table(spark, base_dir, "documents")
+    model = language.fit(docs.filter(~held_out()), "lang")
+    return language.identify(docs, model).select(
+        "doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"), F.col("share").alias("score"), "spans")
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where two tokenizers cut every document alike, and how usual its token pairs are in the corpus."""
+    aligned = alignment.align(read_table(spark, base_dir, "documents"), token_ranks(), token_ranks(name=PIECES_FILE))
+    return alignment.with_link_support(aligned.select(
+        "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"), "links"))
+
+
 def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words and benchmark items that every document shares with the benchmark."""
     found = decontamination.contamination(

@@ -28,14 +28,14 @@ _BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}
 
 
-def by_size(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows with about half a MB in ``column``, or one row."""
+def by_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows with about ``limit`` bytes in ``column``, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         at = 0
         while at < len(ends):
-            stop = int(np.searchsorted(ends, ends[at] - sizes[at] + CHUNK_BYTES, "right"))
+            stop = int(np.searchsorted(ends, ends[at] - sizes[at] + limit, "right"))
             stop = max(stop, at + 1)
             yield batch.slice(at, stop - at)
             at = stop
@@ -101,6 +101,24 @@ def split_words(texts: pa.Array, lower: bool = False, separators: bytes = SPACES
                  _LOWER_CODES if lower else _CODES)
 
 
+def joined(words: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by one space."""
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))[keep]
+    starts, ends = words.starts[keep], words.ends[keep]
+    # The byte after a word separates it from the next one, so it can hold the space.
+    inner = np.flatnonzero(text[1:] == text[:-1])
+    data, used = np.append(words.data, np.uint8(0)), np.zeros(len(words.data) + 2, np.int8)
+    data[ends[inner]] = 32
+    stops = ends.copy()
+    stops[inner] += 1
+    used[starts] += 1
+    used[stops] -= 1
+    used = np.cumsum(used[:-1], dtype=np.int8).view(bool)
+    offsets = np.concatenate([[0], np.cumsum(used)])[words.offsets].astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [
+        None, pa.py_buffer(offsets), pa.py_buffer(data[used])])
+
+
 def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Polynomial hash of each word from running sums over the bytes of a block."""
     out, at = np.empty(len(starts), np.uint64), 0
