@@ -107,5 +107,5 @@ def contamination(df: DataFrame, items: DataFrame, size: int = 10, key: str = "d
 
 def decontaminated(df: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The rows of ``df`` without those that hold any benchmark n-gram; options as above."""
-    hit = contamination(df, items, key=key, **options).filter("n_hit > 0")
-    return df.join(hit.select(F.col(key).alias("contaminated")), F.col("contaminated") == df[key], "left_anti")
+    hit = contamination(df, items, key=key, **options).filter("n_hit > 0").select(F.col(key).alias("contaminated"))
+    return df.join(hit, hit["contaminated"] == df[key], "left_anti")
