@@ -11,6 +11,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from riskspark.llm.words import by_size
@@ -148,17 +149,10 @@ def _codec(ranks: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(ranks, pattern)
 
 
-def encode(df: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """One row per input row: ``key, ids``, the tokens of the whole text.
-
-    ``ranks`` is the content of a rank file; special tokens are plain text.  A
-    null or empty text has no tokens.  Other columns are not looked at.
-    """
-    shared = df.sparkSession.sparkContext.broadcast(ranks)
-
+def _encoder(ranks: Broadcast, pattern: str):
+    """For mapInArrow: (key, text) to (key, ids)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value, pattern)
+        codec = _codec(ranks.value, pattern)
         for batch in by_size(batches, "text"):
             packed = [codec.encode(text) if text else b"" for text in batch["text"].to_pylist()]
             ends = np.cumsum([0, *map(len, packed)]) // 4
@@ -166,19 +160,13 @@ def encode(df: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["key", "ids"])
         codec.forget()
+    return run
 
-    rows = df.select(df[key].alias("key"), df[text].alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
-
-
-def decode(df: DataFrame, ranks: bytes, key: str = "doc_id", ids: str = "ids",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """One row per input row: ``key, ids, decoded`` (UTF-8 bytes); null ids decode to nothing."""
-    shared = df.sparkSession.sparkContext.broadcast(ranks)
 
+def _decoder(ranks: Broadcast, pattern: str):
+    """For mapInArrow: (key, ids) to (key, ids, decoded)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value, pattern)
+        codec = _codec(ranks.value, pattern)
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
@@ -189,7 +177,41 @@ def decode(df: DataFrame, ranks: bytes, key: str = "doc_id", ids: str = "ids",
                 decoded = pa.Array.from_buffers(pa.binary(), len(batch), [
                     None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([batch["key"], batch["ids"], decoded], ["key", "ids", "decoded"])
+    return run
+
 
-    rows = df.select(df[key].alias("key"), df[ids].alias("ids"))
+def _mapped(df: DataFrame, columns: dict[str, str], run, result: str) -> DataFrame:
+    rows = df.select(*[df[column].alias(name) for name, column in columns.items()])
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, ids array<int>, decoded binary").withColumnRenamed("key", key)
+    return rows.mapInArrow(run, f"key {kind}, {result}").withColumnRenamed("key", columns["key"])
+
+
+def encode(df: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
+           pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """One row per input row: ``key, ids``, the tokens of the whole text.
+
+    ``ranks`` is the content of a rank file; special tokens are plain text.  A
+    null or empty text has no tokens, and an empty table no rows.  Rows that
+    repeat a key get their own results.  Other columns are not looked at.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    return _mapped(df, {"key": key, "text": text}, _encoder(shared, pattern), "ids array<int>")
+
+
+def decode(df: DataFrame, ranks: bytes, key: str = "doc_id", ids: str = "ids",
+           pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """One row per input row: ``key, ids, decoded`` (UTF-8 bytes); null ids decode to nothing.
+
+    Repeated rows get equal results, and an empty table gives no rows.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    return _mapped(df, {"key": key, "ids": ids}, _decoder(shared, pattern), "ids array<int>, decoded binary")
+
+
+def round_trip(df: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
+               pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``decode(encode(df))`` in one pass, so that each task needs one Python worker and one codec."""
+    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    encoded, decoded = _encoder(shared, pattern), _decoder(shared, pattern)
+    return _mapped(df, {"key": key, "text": text}, lambda batches: decoded(encoded(batches)),
+                   "ids array<int>, decoded binary")

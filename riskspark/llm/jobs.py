@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.llm import alignment, byte_bpe, decontamination, exact_dedup, language, near_dedup, quality, secrets, sharding, substring_dedup, toxicity
+from riskspark.llm.labelled import with_labels
 from riskspark.session import new_work_path
 from riskspark.sources.tables import read_table
 
@@ -36,8 +37,7 @@ def held_out() -> Column:
 def labelled_documents(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
     """Texts and labels that a classifier may learn from."""
     labels = read_table(spark, base_dir, "labels").select("doc_id", label)
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return docs.join(labels, "doc_id").filter(~held_out())
+    return with_labels(read_table(spark, base_dir, "documents"), labels).filter(~held_out())
 
 
 def shard_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,10 +85,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the bytes they decode to."""
-    ranks = token_ranks()
-    encoded = byte_bpe.encode(read_table(spark, base_dir, "documents"), ranks)
     joined = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(read_table(spark, base_dir, "documents"), token_ranks()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -15,12 +15,21 @@ SAMPLE_BYTES = 12 << 20
 LONGEST_BYTES = 1 << 20
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Texts with their labels, and ``text_bytes``, the size of each.
+
+    Sizes are taken before the join, so that summing them exchanges no texts.
+    """
+    return docs.select(key, text, F.octet_length(text).alias("text_bytes")).join(labels, key)
+
+
 def labelled_sample(df: DataFrame, label: str, key: str = "doc_id", text: str = "text") -> pa.Table:
     """(text, label) of at most about ``SAMPLE_BYTES`` of text, chosen by a hash of the key.
 
-    Rows without a label or with an empty text are left out.
+    Rows without a label or with an empty text are left out.  Sizes come from
+    the column ``text_bytes`` where there is one.
     """
-    size = F.octet_length(text)
+    size = F.col("text_bytes") if "text_bytes" in df.columns else F.octet_length(text)
     usable = df.filter(F.col(label).isNotNull() & size.between(1, LONGEST_BYTES))
     total = usable.agg(F.sum(size)).first()[0] or 0
     share = min(1.0, SAMPLE_BYTES / max(total, 1))

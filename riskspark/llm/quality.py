@@ -114,7 +114,8 @@ def score(df: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "
     """One row per input row: ``key, score``, higher where quality is likelier good.
 
     Whole texts are read.  Null and empty texts hold no n-grams and get the
-    score of the bias alone.  Other columns are not looked at.
+    score of the bias alone.  Repeated rows get equal
+    scores, an empty table gives no rows, and other columns are not looked at.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 

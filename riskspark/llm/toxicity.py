@@ -179,7 +179,8 @@ def score(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str =
     Each token gets its probability from the forward and backward passes over
     the whole text; their sum is the document's evidence, and spans are runs of
     tokens above one half (start, end in code points).  Null and empty texts
-    get the score of no evidence.  Other columns are not looked at.
+    get the score of no evidence.  Repeated rows get equal
+    scores, an empty table gives no rows, and other columns are not looked at.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 
