@@ -47,10 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of each document, with the digest of the bytes they decode to."""
-    ranks = jobs.token_ranks()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_bpe.round_trip(docs, jobs.token_ranks()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
