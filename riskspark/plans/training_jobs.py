@@ -16,6 +16,7 @@ import hashlib
 import json
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -161,7 +162,7 @@ def _tuning_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tune_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _tuning_rows(spark, base_dir)
-    points = mdl.logistic_points(rows, label=LABEL)
+    points = mdl.grid_points("logistic", rows, label=LABEL)
     rows.unpersist()
     return spark.createDataFrame(
         [(float(p["C"]), p["penalty"], p["mean_roc_auc"], p["is_best"]) for p in points],
@@ -169,7 +170,9 @@ def tune_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tune_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    points, _ = mdl.grid_search("boosted_trees", _tuning_rows(spark, base_dir), label=LABEL)
+    rows = _tuning_rows(spark, base_dir)
+    points = mdl.grid_points("boosted_trees", rows, label=LABEL)
+    rows.unpersist()
     return spark.createDataFrame(
         [(int(p["trees"]), int(p["max_depth"]), float(p["learning_rate"]), float(p["subsample"]),
           p["mean_roc_auc"], p["is_best"]) for p in points],
@@ -190,17 +193,28 @@ def holdout_split(processed: DataFrame) -> DataFrame:
     return spl.stratified_split(processed.where(F.col(LABEL).isNotNull()).dropDuplicates(["TransactionId"]))
 
 
-def train_and_select_frame(processed: DataFrame, store: str, parallelism: int = 8) -> tuple[DataFrame, str, str]:
+def split_parts(processed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training rows, cached for many passes, and holdout rows.
+
+    Read back from files, so that none of the passes plans the split again.
+    """
+    spark, path = processed.sparkSession, new_work_path(processed.sparkSession, "split")
+    holdout_split(processed).write.parquet(path)
+    split = spark.read.parquet(path)
+    return fitting_rows(split.where(F.col("split") == "train")), split.where(F.col("split") == "test")
+
+
+def train_and_select_frame(processed: DataFrame, store: str) -> tuple[DataFrame, str, str]:
     """Tune, evaluate on the holdout, save both pipelines; returns (metrics, winner, path)."""
     spark = processed.sparkSession
     if LABEL not in processed.columns:
         raise ValueError(f"processed table has no target column {LABEL!r}")
-    split = holdout_split(processed).persist()
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
+    train, test = split_parts(processed)
     results, scored = [], None
-    for family in ev.TRAINING_ORDER:
-        points, best = mdl.grid_search(family, train, label=LABEL, parallelism=parallelism)
+    # The families do not depend on each other, and their passes leave most of the cluster idle.
+    with ThreadPoolExecutor(len(ev.TRAINING_ORDER)) as pool:
+        tuned = list(pool.map(lambda family: mdl.grid_search(family, train, label=LABEL), ev.TRAINING_ORDER))
+    for family, (points, best) in zip(ev.TRAINING_ORDER, tuned):
         chosen = next(p for p in points if p["is_best"])
         best.write().overwrite().save(os.path.join(store, family))
         part = mdl.class_one_probability(best, test).select(
@@ -211,6 +225,7 @@ def train_and_select_frame(processed: DataFrame, store: str, parallelism: int =
             importances = feature_importance_frame(best)
             importances.coalesce(1).write.mode("overwrite").option("header", True).csv(
                 os.path.join(store, "feature_importance"))
+    train.unpersist()
     scored = scored.persist()
     metrics = ev.classification_metrics(scored)
     auc = ev.roc_auc_exact(scored).select("model_name", sc.round_half_even("roc_auc", 4).alias("roc_auc"))
@@ -259,10 +274,7 @@ def tuned_logistic(spark: SparkSession, base_dir: str) -> PipelineModel:
     """
     path = os.path.join(model_store(spark, base_dir), "tuned_logistic")
     if not path_exists(spark, path):
-        # Read back from files, so that none of the many passes plans the split again.
-        rows = new_work_path(spark, "training-part")
-        holdout_split(build_labelled_dataset(spark, base_dir)).where(F.col("split") == "train").write.parquet(rows)
-        train = fitting_rows(spark.read.parquet(rows))
+        train, _ = split_parts(build_labelled_dataset(spark, base_dir))
         points, best = mdl.grid_search("logistic", train, label=LABEL)
         log.info("tuned logistic model: %s", mdl.params_text(next(p for p in points if p["is_best"])))
         best.write().overwrite().save(path)

@@ -92,8 +92,7 @@ def test_training_table_checks(spark, tmp_path):
 def test_grid_search_small(spark, sf_dir):
     rows = tj.standin_rows(spark, sf_dir, with_features=True)
     train = spl.stratified_split(rows).where("split = 'train'").persist()
-    points, best = mdl.grid_search("logistic", train, grid={"C": [0.1, 1.0], "penalty": ["l2"]},
-                                   parallelism=2)
+    points, best = mdl.grid_search("logistic", train, grid={"C": [0.1, 1.0], "penalty": ["l2"]})
     assert len(points) == 2 and sum(p["is_best"] for p in points) == 1
     assert all(0.0 <= p["mean_roc_auc"] <= 1.0 for p in points)
 
