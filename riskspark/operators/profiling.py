@@ -249,10 +249,9 @@ def density_curve(df: DataFrame, points: int = 200) -> DataFrame:
         F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
         F.stddev_samp("x").alias("sd")).collect()}
     params = {}
-    for name, r in stats.items():
-        n, sd = r["n"], r["sd"]
-        h = sd * n ** (-0.2) if (n is not None and n >= 2 and sd) else None
-        params[name] = (n, r["lo"], r["hi"], h)
+    for name in HISTOGRAM_BINS:
+        n, lo, hi, sd = [stats[name][k] for k in ("n", "lo", "hi", "sd")] if name in stats else (0, None, None, None)
+        params[name] = (n, lo, hi, sd * n ** (-0.2) if n >= 2 and sd else None)
 
     def kernel_sums(batches):
         acc: dict[str, np.ndarray] = {}

@@ -24,7 +24,6 @@ from riskspark.sources.tables import TXN_SCHEMA, normalize_transactions, stream_
 from riskspark.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available
 
 RFM_STREAM_SNAPSHOT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
-LATE_ROWS_ALLOWED = "32 days"
 
 
 def transaction_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
@@ -72,14 +71,15 @@ def rfm_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 def daily_volume_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                         file_glob: str | None = None) -> DataFrame:
-    """Rows, fraud rows and total value per UTC day, counting rows up to 31 days late."""
+    """Rows, fraud rows and total value per UTC day, whenever its rows arrive.
+
+    The state is one row per day, so no day is ever closed.
+    """
     tx = transaction_stream(spark, source, file_glob=file_glob).where(F.col("TransactionStartTime").isNotNull())
-    daily = (tx.withWatermark("TransactionStartTime", LATE_ROWS_ALLOWED)
-             .groupBy(F.window("TransactionStartTime", "1 day").alias("w"))
+    daily = (tx.groupBy(utc_date("TransactionStartTime").alias("txn_date"))
              .agg(F.count(F.lit(1)).alias("rows"),
                   F.count_if(F.col("FraudResult") == 1).alias("fraud_rows"),
-                  F.sum("Value").alias("total_value"))
-             .select(utc_date(F.col("w.start")).alias("txn_date"), "rows", "fraud_rows", "total_value"))
+                  F.sum("Value").alias("total_value")))
     _run_keyed(daily, ["txn_date"], out, checkpoint)
     return latest_per_key(read_batches(spark, out, daily.schema), ["txn_date"]).select(
         "txn_date", F.col("rows").cast("long"), F.col("fraud_rows").cast("long"),

@@ -106,8 +106,8 @@ def test_stream_survives_restart(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="stream-test-")
     landing = os.path.join(work, "landing")
     tx = transactions(spark, sf_dir)
-    # Split the log in arrival (file) order: late rows stay within weeks of their neighbours.
-    ordered = tx.coalesce(1).withColumn("_pos", F.monotonically_increasing_id()).persist()
+    # Files arrive newest first.
+    ordered = tx.orderBy(F.desc("TransactionStartTime")).coalesce(1).withColumn("_pos", F.monotonically_increasing_id()).persist()
     n = ordered.count()
     parts = [ordered.where((F.col("_pos") >= i * n // 3) & (F.col("_pos") < (i + 1) * n // 3)).drop("_pos")
              for i in range(3)]

@@ -50,11 +50,12 @@ def test_requests_must_be_one_object(spark):
     whole = {name: "1" for name in requests.FEATURE_COLUMNS}
     body = lambda **other: '{"customer_id": "c", %s}' % ", ".join(f'"{k}": {v}' for k, v in (whole | other).items())
     bodies = [body(), body() + " x", body() * 2, body() + "]", body(txn_hour="1e20"),
-              body(transaction_count=str(2**53 + 1)), "", "[1]"]
+              body(transaction_count=str(2**53 + 1)), "", "[1]",
+              body() + ',"x":1', body() + "],[1", body() + ',"end":1} x', body() + ",null"]
     frame = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
     found = requests.request_checks(frame).orderBy("request_id").collect()
     assert [r["reasons"] for r in found] == [[], ["malformed"], ["malformed"], ["malformed"], ["range:txn_hour"],
-                                             [], ["malformed"], ["malformed"]]
+                                             [], *[["malformed"]] * 6]
     assert found[5]["transaction_count"] == 2**53 + 1
 
 
@@ -69,3 +70,5 @@ def test_columns_without_values_keep_their_row(spark):
     assert moments["Amount"]["n"] == 0 and moments["Value"]["skewness"] == 0.0
     assert {r["column_name"]: r["outliers"] for r in profiling.iqr_outliers(df).collect()} == {"Amount": 0, "Value": 0}
     assert len(profiling.box_stats(df).collect()) == 3
+    curves = profiling.density_curve(df).groupBy("series").agg(F.count("*").alias("n"), F.count("density").alias("known"))
+    assert {tuple(r) for r in curves.collect()} == {(name, 200, 0) for name in profiling.HISTOGRAM_BINS}
