@@ -1,4 +1,4 @@
-"""Model input for a later period, by everything learned on an earlier one."""
+"""Model and scorecard input for a later period, by everything learned on an earlier one."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from riskspark.operators import encoding as enc
 from riskspark.operators.features import FEATURE_COLUMNS, TEXT_COLUMNS, CustomerMeasures, transaction_features
 
+MONEY_COLUMNS = ["Amount", "Value"]
+
 
 @dataclass
 class ModelMatrix:
@@ -65,3 +67,42 @@ class ModelMatrix:
         parts = [F.array(*self.numbers).cast("array<double>")]
         parts += [enc.one_hot_array(c, values).cast("array<double>") for c, (_, values) in self.categories.items()]
         return rows.select("TransactionId", F.concat(*parts).alias("features"))
+
+
+@dataclass
+class ScorecardMatrix:
+    """Weight of evidence per category, and (median, mean, deviation) of each column of the scorecard."""
+
+    woe: enc.WoEModel
+    numbers: dict[str, tuple[float, float, float]]
+
+    @classmethod
+    def fit(cls, txns: DataFrame, target: str) -> "ScorecardMatrix":
+        """Learn from transactions with a ``target`` of 0 or 1."""
+        woe = enc.WoEModel.fit(txns, target=target)
+        columns = [*MONEY_COLUMNS, *[f"{f}_woe" for f in woe.features]]
+        rows = woe.transform(txns.select(*MONEY_COLUMNS, *woe.features)).persist()
+        medians = {c: m or 0.0 for c, m in enc.fit_medians(rows, columns).items()}
+        scaling = enc.fit_scaling(enc.impute_median(rows, columns, medians), columns)
+        rows.unpersist()
+        return cls(woe, {c: (medians[c], *scaling[c]) for c in columns})
+
+    def save(self, path: str) -> None:
+        self.woe.table.write.mode("overwrite").parquet(os.path.join(path, "woe"))
+        spark = self.woe.table.sparkSession
+        spark.createDataFrame([(c, list(map(float, v))) for c, v in self.numbers.items()],
+                              "name string, numbers array<double>").coalesce(1).write.mode(
+            "overwrite").parquet(os.path.join(path, "columns"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ScorecardMatrix":
+        found = {r["name"]: tuple(r["numbers"]) for r in spark.read.parquet(os.path.join(path, "columns")).collect()}
+        table = spark.read.parquet(os.path.join(path, "woe"))
+        return cls(enc.WoEModel(table, enc.WOE_FEATURES), found)
+
+    def transform(self, txns: DataFrame) -> DataFrame:
+        """``TransactionId`` and the standardised columns; a null, rare or unseen category has evidence 0."""
+        columns = [*MONEY_COLUMNS, *[f"{f}_woe" for f in self.woe.features]]
+        rows = self.woe.transform(txns.select("TransactionId", *MONEY_COLUMNS, *self.woe.features))
+        rows = enc.impute_median(rows, columns, {c: v[0] for c, v in self.numbers.items()}, keep=["TransactionId"])
+        return enc.standard_scale(rows, columns, {c: v[1:] for c, v in self.numbers.items()})

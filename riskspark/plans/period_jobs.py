@@ -7,8 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.operators.features import FEATURE_COLUMNS, TEXT_COLUMNS, log_transform, temporal_features
-from riskspark.operators.model_matrix import ModelMatrix
+from riskspark.operators import segmentation as seg
+from riskspark.operators.drift import feature_drift
+from riskspark.operators.features import (FEATURE_COLUMNS, TEXT_COLUMNS, log_transform, temporal_features,
+                                          transaction_features)
+from riskspark.operators.model_matrix import ModelMatrix, ScorecardMatrix
 from riskspark.operators.point_in_time import with_earlier_measures
 from riskspark.session import new_work_path
 from riskspark.sources.csv_drops import classify_lines, valid_rows
@@ -72,3 +75,18 @@ def model_matrix_new_period(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_path(spark, "model-matrix")
     ModelMatrix.fit(earlier).save(path)
     return ModelMatrix.load(spark, path).transform(new)
+
+
+def scorecard_matrix_new_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode the new period by the evidence that the earlier one gives on its customers' risk label."""
+    earlier, new = periods(spark, base_dir)
+    labels = seg.label_customers(seg.standin_clusters(seg.compute_rfm(earlier))).select("CustomerId", "is_high_risk")
+    path = new_work_path(spark, "scorecard-matrix")
+    ScorecardMatrix.fit(earlier.join(labels, "CustomerId"), "is_high_risk").save(path)
+    return ScorecardMatrix.load(spark, path).transform(new)
+
+
+def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each model feature has moved from the earlier period to the new one."""
+    earlier, new = (transaction_features(txns) for txns in periods(spark, base_dir))
+    return feature_drift(earlier.persist(), new, FEATURE_COLUMNS, TEXT_COLUMNS)

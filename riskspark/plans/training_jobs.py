@@ -28,9 +28,13 @@ from riskspark.operators import models as mdl
 from riskspark.operators import scoring as sc
 from riskspark.operators import segmentation as seg
 from riskspark.operators import splitting as spl
+from riskspark.operators.encoding import WOE_FEATURES, WoEModel, fit_scaling
+from riskspark.operators.logistic_search import coefficients
+from riskspark.plans.feature_jobs import TRANSACTION_FEATURES_SQL
 from riskspark.plans.segments import RISK_LABELS_SQL, standin_risk_labels
 from riskspark.session import new_work_path, work_dir
-from riskspark.sources.tables import path_exists, transactions
+from riskspark.sources.csv_drops import ingest_lines
+from riskspark.sources.tables import path_exists, read_table, transactions
 
 log = logging.getLogger(__name__)
 LABEL = "is_high_risk"
@@ -39,11 +43,11 @@ LABEL = "is_high_risk"
 # ---- labelled transactions -------------------------------------------------
 
 def build_labelled_dataset_frame(txns: DataFrame, output_path: str | None = None,
-                                 runs: int = 10) -> DataFrame:
+                                 runs: int = 10, keys: tuple[str, ...] = ("TransactionId",)) -> DataFrame:
     """Per-transaction features with the customer's K-Means proxy label.
 
     RFM and clustering run on the raw rows before identifiers are dropped.
-    Writes Parquet when ``output_path`` is given; logs label counts and warns
+    ``keys`` are carried along.  Writes Parquet when ``output_path`` is given; logs label counts and warns
     when the high-risk share of customers is outside 10-60%.
     """
     clustered = seg.rfm_kmeans(seg.compute_rfm(txns), runs=runs).persist()
@@ -53,8 +57,8 @@ def build_labelled_dataset_frame(txns: DataFrame, output_path: str | None = None
     customers = feat.CustomerMeasures.fit(txns)
     customers.table = customers.table.join(
         labels.select("CustomerId", F.col(LABEL).cast("int").alias(LABEL)), "CustomerId", "left")
-    out = feat.transaction_features(txns, customers, keep_keys=("TransactionId", LABEL)).select(
-        "TransactionId", *feat.TEXT_COLUMNS, *feat.FEATURE_COLUMNS, LABEL)
+    out = feat.transaction_features(txns, customers, keep_keys=(*keys, LABEL)).select(
+        *keys, *feat.TEXT_COLUMNS, *feat.FEATURE_COLUMNS, LABEL)
     if output_path:
         out.write.mode("overwrite").parquet(output_path)
         clustered.unpersist()
@@ -67,6 +71,15 @@ def build_labelled_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
                                         output_path=new_work_path(spark, "processed"))
 
 
+def labelled_dataset_from_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From landed CSV drop lines alone to the labelled table; rejected lines go to a quarantine."""
+    lines = read_table(spark, base_dir, "csv_drops").select("drop_file", "line_no", "line")
+    accepted = new_work_path(spark, "ingested")
+    ingest_lines(lines, output_path=accepted, quarantine_path=new_work_path(spark, "quarantine"))
+    return build_labelled_dataset_frame(spark.read.parquet(accepted), output_path=new_work_path(spark, "processed"),
+                                        keys=("drop_file", "line_no", "TransactionId"))
+
+
 def load_training_table(spark: SparkSession, path: str, key: str = "TransactionId") -> DataFrame:
     """Processed table → row key, numeric features in table order, label.
 
@@ -342,6 +355,66 @@ def score_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("TransactionId", "risk_probability", "risk_label")
 
 
+# A logistic model that is given, not fitted: coefficient and value for a missing feature.
+REFERENCE_INTERCEPT = 1.0
+REFERENCE_COEFFICIENTS = {
+    "Amount": (-0.00001, 1000), "Value": (0.1, 7.5), "PricingStrategy": (0.2, 2), "FraudResult": (1.5, 0),
+    "txn_hour": (-0.02, 13), "txn_day": (0.01, 16), "txn_month": (-0.3, 5), "txn_year": (0.0005, 2024),
+    "txn_day_of_week": (0.05, 3), "total_transaction_amount": (-0.1, 10), "avg_transaction_amount": (0.05, 7),
+    "transaction_count": (-0.0001, 12), "std_transaction_amount": (0.00001, 3000), "total_value": (-0.4, 11),
+    "avg_value": (0.3, 8)}
+
+
+def score_batch_fixed_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every transaction with given coefficients, so that each probability can be checked by hand."""
+    txns = transactions(spark, base_dir)
+    if txns.isEmpty():
+        raise ValueError("input to score is empty")
+    p = sc.logistic_probability(REFERENCE_COEFFICIENTS, REFERENCE_INTERCEPT)
+    scored = sc.label_scores(feat.transaction_features(txns).withColumn("p", p), "p", keep=["TransactionId"])
+    for r in sc.score_summary(scored, []).collect():
+        log.info("%s: %d rows", r["risk_label"], r["rows"])
+    return scored
+
+
+SCORE_BATCH_FIXED_MODEL_SQL = f"""
+WITH s AS (
+  SELECT TransactionId, 1 / (1 + exp(-({REFERENCE_INTERCEPT} + {" + ".join(
+      f"({a}) * coalesce({name}, {fill})" for name, (a, fill) in REFERENCE_COEFFICIENTS.items())}))) AS p
+  FROM ({TRANSACTION_FEATURES_SQL})
+)
+SELECT TransactionId, round_even(p, 4) AS risk_probability,
+       CASE WHEN p >= 0.5 THEN 'high_risk' ELSE 'low_risk' END AS risk_label
+FROM s
+"""
+
+
+def woe_scorecard_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each category adds to the log-odds of high risk, by a logistic fit on weights of evidence.
+
+    The table is also written, as it is both the encoder and the model.
+    """
+    rows = standin_rows(spark, base_dir)
+    rows = rows.join(transactions(spark, base_dir).select("TransactionId", *WOE_FEATURES).dropDuplicates(
+        ["TransactionId"]), "TransactionId").persist()
+    model = WoEModel.fit(rows, target=LABEL)
+    encoded = model.transform(rows.select(LABEL, *WOE_FEATURES))
+    columns = [f"{f}_woe" for f in WOE_FEATURES]
+    scaling = fit_scaling(encoded, columns)
+    weights = {r[LABEL]: r["weight"] for r in spl.balanced_weights(rows).collect()}
+    intercept, *found = coefficients(
+        encoded, [(F.col(c) - scaling[c][0]) / scaling[c][1] for c in columns], LABEL, weights, 1.0, "l2", 1e-12)
+    # One row per feature: broadcast.
+    fitted = spark.createDataFrame([(f, float(b), *map(float, scaling[c])) for f, c, b in zip(WOE_FEATURES, columns, found)],
+                                   "feature string, b double, mean double, s double")
+    table = model.table.join(F.broadcast(fitted), "feature").select(
+        "feature", "category", "woe", (F.col("b") * (F.col("woe") - F.col("mean")) / F.col("s")).alias("log_odds"))
+    path = new_work_path(spark, "scorecard")
+    table.union(spark.createDataFrame([("intercept", "", 0.0, float(intercept))], table.schema)).write.parquet(path)
+    rows.unpersist()
+    return spark.read.parquet(path)
+
+
 def loan_offer_batch(spark: SparkSession, base_dir: str, profile: str = "moderate") -> DataFrame:
     model = saved_model(spark, base_dir)
     features = feat.transaction_features(transactions(spark, base_dir))

@@ -1,13 +1,18 @@
 import math
+from collections import Counter
 from statistics import mean, median, pstdev
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskspark.operators.features import FEATURE_COLUMNS, TEXT_COLUMNS, transaction_features, CustomerMeasures
+from riskspark.operators import encoding as enc
+from riskspark.operators import segmentation as seg
+from riskspark.operators.features import FEATURE_COLUMNS, TEXT_COLUMNS, CustomerMeasures, transaction_features
 from riskspark.operators.model_matrix import ModelMatrix
 from riskspark.operators.point_in_time import with_earlier_measures
 from riskspark.plans import period_jobs as pj
+from riskspark.plans import training_jobs as tj
 from riskspark.session import new_work_path
 from riskspark.sources.csv_drops import classify_lines, valid_rows
 from riskspark.sources.tables import TXN_COLUMNS, read_table, transactions
@@ -87,3 +92,63 @@ def test_matrix_ignores_columns_without_values(spark, small_dir):
     features = fitted.transform(txns).first()["features"]
     assert len(features) == 14 + sum(len(v) for _, v in fitted.categories.values())
     assert not any(map(math.isnan, features))
+
+
+def test_drift_equals_a_plain_count(spark, small_dir):
+    found = {r["feature"]: r for r in pj.feature_drift_report(spark, small_dir).collect()}
+    earlier, later = (transaction_features(t).toPandas() for t in pj.periods(spark, small_dir))
+    assert set(found) == {*FEATURE_COLUMNS, *TEXT_COLUMNS}
+    for c in [*FEATURE_COLUMNS, *TEXT_COLUMNS]:
+        if c in FEATURE_COLUMNS:
+            edges = sorted({round(v, 6) for v in earlier[c].astype(float).quantile([i / 10 for i in range(1, 10)])})
+            group = lambda x: None if math.isnan(x) else sum(e < round(x, 6) for e in edges)
+            sides = [[group(x) for x in side[c].astype(float)] for side in (earlier, later)]
+        else:
+            sides = [list(side[c]) for side in (earlier, later)]
+        counts = [Counter(side) for side in sides]
+        share = lambda side, g: (counts[side][g] + 0.5) / (len(sides[side]) + 0.5)
+        groups = set(counts[0]) | set(counts[1])
+        drift = sum((share(1, g) - share(0, g)) * math.log(share(1, g) / share(0, g)) for g in groups)
+        assert found[c]["groups"] == len(groups) and found[c]["drift"] == pytest.approx(drift, rel=1e-6)
+
+
+def test_scorecard_matrix_of_a_new_period(spark, small_dir):
+    earlier, new = pj.periods(spark, small_dir)
+    rows = pj.scorecard_matrix_new_period(spark, small_dir).toPandas()
+    assert len(rows) == new.count() and not rows.isna().any().any()
+    labels = seg.label_customers(seg.standin_clusters(seg.compute_rfm(earlier)))
+    fit_rows = earlier.join(labels.select("CustomerId", "is_high_risk"), "CustomerId")
+    woe = {(r["feature"], r["category"]): r["woe"] for r in enc.woe_table(fit_rows, target="is_high_risk").collect()}
+    values = [woe.get(("ChannelId", r["ChannelId"]), 0.0) for r in fit_rows.collect()]
+    channel = {r["TransactionId"]: r["ChannelId"] for r in new.collect()}
+    want = [(woe.get(("ChannelId", channel[i]), 0.0) - mean(values)) / pstdev(values) for i in rows["TransactionId"]]
+    assert list(rows["ChannelId_woe"]) == pytest.approx(want, rel=1e-6, abs=1e-9)
+
+
+def test_scores_of_a_given_model_equal_sql(spark, small_dir):
+    assert_same_rows(tj.score_batch_fixed_model(spark, small_dir),
+                     duckdb_rows(small_dir, tj.SCORE_BATCH_FIXED_MODEL_SQL), abs_tol=1.01e-4)
+
+
+def test_scorecard_adds_up_to_the_optimal_fit(spark, small_dir):
+    card = {(r["feature"], r["category"]): r for r in tj.woe_scorecard_model(spark, small_dir).collect()}
+    rows = tj.standin_rows(spark, small_dir).join(transactions(spark, small_dir).select(
+        "TransactionId", *enc.WOE_FEATURES).dropDuplicates(["TransactionId"]), "TransactionId").dropna().toPandas()
+    odds = sum((rows[f].map(lambda v, f=f: card[f, str(int(v)) if f == "PricingStrategy" else v]["log_odds"])
+                for f in enc.WOE_FEATURES), card["intercept", ""]["log_odds"])
+    p, y = 1 / (1 + np.exp(-odds)), rows["is_high_risk"]
+    weight = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (1 - y).sum()))
+    # At the optimum the weighted errors cancel out; the rows with missing categories are few.
+    assert abs((weight * (p - y)).mean()) < 0.01
+
+
+def test_labelled_table_from_drop_lines_alone(spark, small_dir):
+    table = tj.labelled_dataset_from_drops(spark, small_dir).persist()
+    lines = valid_rows(classify_lines(read_table(spark, small_dir, "csv_drops")))
+    assert table.columns[:3] == ["drop_file", "line_no", "TransactionId"] and len(table.columns) == 23
+    assert table.select("drop_file", "line_no").exceptAll(lines.select("drop_file", "line_no")).isEmpty()
+    assert table.count() == lines.count()
+    both = table.join(lines.select("drop_file", "line_no", "CustomerId", "TransactionStartTime"), ["drop_file", "line_no"])
+    per_customer = both.groupBy("CustomerId").agg(
+        F.count_distinct("is_high_risk").alias("labels"), F.count("TransactionStartTime").alias("times")).collect()
+    assert all(r["labels"] == int(r["CustomerId"] is not None and r["times"] > 0) for r in per_customer)
