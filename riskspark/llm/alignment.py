@@ -18,7 +18,9 @@ from riskspark.llm.staging import staged
 from riskspark.llm.words import by_size
 
 # Text aligned at once; many documents in step with each other keep the vectors long.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+# Ids have at most this many bits, so that a pair and its text's number fit one integer.
+ID_BITS = 20
 # Token pairs looked up in a table that every executor holds, about 100 MB; the rest are joined.
 BROADCAST_PAIRS = 1_000_000
 
@@ -96,22 +98,13 @@ def merge_ends(a_ends: np.ndarray, b_ends: np.ndarray, a_first: np.ndarray, b_fi
     return linked
 
 
-def _encoded(tokens: Tokens, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in a row, and where those of each text start."""
-    ids = [tokens.encode(text) if text else np.empty(0, np.int32) for text in texts]
-    return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
-
-
-def _faithful(tokens: Tokens, ids: np.ndarray, first: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """Which texts their tokens spell out exactly."""
-    spelled, ends = tokens.spell(ids).tobytes(), np.concatenate([[0], np.cumsum(tokens.size[ids])])[first].tolist()
-    return np.array([spelled[a:b] == text for a, b, text in zip(ends, ends[1:], texts)], bool)
-
-
-def _picked(ids: np.ndarray, first: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids without those of texts that are not kept."""
-    sizes = np.diff(first)
-    return ids[np.repeat(keep, sizes)], np.concatenate([[0], np.cumsum(sizes * keep)])
+def _encoded(a: Tokens, b: Tokens, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of each text both ways; none unless both spell it out exactly."""
+    none = np.empty(0, np.int32)
+    for text in texts:
+        ids = (a.encode(text), b.encode(text)) if text else (none, none)
+        whole = b" " + text.encode() if text else b""
+        yield ids if all(t.spell(x).tobytes() == whole for t, x in zip((a, b), ids)) else (none, none)
 
 
 def _written(a: Tokens, b: Tokens, a_ids: np.ndarray, b_ids: np.ndarray, linked: np.ndarray,
@@ -134,8 +127,9 @@ def align(df: DataFrame, ranks: bytes, model: bytes, key: str = "doc_id", text:
 
     ``ranks`` (A) and ``model`` (B) are the contents of a rank file and of a
     piece model; special tokens are plain text.  Returns one row per input row:
-    ``key, n_a, n_b``, ``groups``, the text's tokens cut wherever both kinds
-    end (``a1,a2|b1;a3|b2,b3``), and ``links``, the id pairs ``(a, b)`` at the cuts.
+    ``key, n_a, n_b, n_links``, ``groups``, the text's tokens cut wherever both
+    kinds end (``a1,a2|b1;a3|b2,b3``), and ``links``, the distinct id pairs
+    ``(a, b)`` at the cuts with the number ``n`` of times each is there.
 
     A null or empty text has no tokens; nor has one that either tokenizer does
     not spell out exactly.  Whole texts are read.  Rows that repeat a key or
@@ -147,30 +141,35 @@ def align(df: DataFrame, ranks: bytes, model: bytes, key: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = _tokenizers(*shared.value)
         for batch in by_size(batches, "text", BATCH_BYTES):
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            (a_ids, a_first), (b_ids, b_first) = _encoded(a, texts), _encoded(b, texts)
-            wanted = [b" " + text.encode() if text else b"" for text in texts]
-            keep = _faithful(a, a_ids, a_first, wanted) & _faithful(b, b_ids, b_first, wanted)
-            (a_ids, a_first), (b_ids, b_first) = _picked(a_ids, a_first, keep), _picked(b_ids, b_first, keep)
+            rows = list(_encoded(a, b, batch["text"].to_pylist()))
+            (a_ids, a_first), (b_ids, b_first) = [
+                (np.concatenate(ids), np.cumsum([0, *map(len, ids)])) for ids in zip(*rows)]
             linked = merge_ends(np.cumsum(a.size[a_ids]), np.cumsum(b.size[b_ids]), a_first, b_first)
             cuts = np.flatnonzero(linked >= 0)
-            pairs = pa.StructArray.from_arrays([pa.array(a_ids[cuts]), pa.array(b_ids[linked[cuts]])], ["a", "b"])
+            counts = np.diff(np.searchsorted(cuts, a_first))
+            # Equal pairs of a text, packed with its number into one integer, become one entry.
+            packed, times = np.unique(np.repeat(np.arange(len(batch)), counts) << 2 * ID_BITS | a_ids[cuts].astype(
+                np.int64) << ID_BITS | b_ids[linked[cuts]], return_counts=True)
+            firsts = np.searchsorted(packed, np.arange(len(batch) + 1) << 2 * ID_BITS)
+            mask = (1 << ID_BITS) - 1
+            pairs = pa.StructArray.from_arrays(
+                [pa.array(x.astype(np.int32)) for x in (packed >> ID_BITS & mask, packed & mask, times)], ["a", "b", "n"])
             yield pa.RecordBatch.from_arrays([
-                batch["key"], pa.array(np.diff(a_first)), pa.array(np.diff(b_first)),
+                batch["key"], pa.array(np.diff(a_first)), pa.array(np.diff(b_first)), pa.array(counts),
                 pa.array(_written(a, b, a_ids, b_ids, linked, a_first + b_first), pa.string()),
-                pa.ListArray.from_arrays(pa.array(np.searchsorted(cuts, a_first), pa.int32()), pairs),
-            ], ["key", "n_a", "n_b", "groups", "links"])
+                pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pairs),
+            ], ["key", "n_a", "n_b", "n_links", "groups", "links"])
 
     rows = df.select(df[key].alias("key"), df[text].alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, n_a long, n_b long, groups string, links array<struct<a: int, b: int>>"
-                           ).withColumnRenamed("key", key)
+    return rows.mapInArrow(run, f"key {kind}, n_a long, n_b long, n_links long, groups string, "
+                           "links array<struct<a: int, b: int, n: int>>").withColumnRenamed("key", key)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """(a, b, uses, best): how many links of the corpus join two ids, and whether no other A id has more with this b."""
     uses = staged(aligned.select(F.explode("links").alias("link")).groupBy("link.a", "link.b").agg(
-        F.count(F.lit(1)).alias("uses")), "link-uses")
+        F.sum("link.n").alias("uses")), "link-uses")
     most = uses.groupBy("b").agg(F.max("uses").alias("most"))
     return staged(uses.join(most, "b").select(
         "a", "b", "uses", (F.col("uses") == F.col("most")).cast("long").alias("best")), "link-counts")
@@ -179,8 +178,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def with_link_support(aligned: DataFrame) -> DataFrame:
     """Replace ``links`` by how well the whole corpus supports each row's links.
 
-    ``n_links`` counts them, ``n_best`` those that are the most frequent ones of
-    their B id, ties included, and ``count_sum`` adds up their corpus-wide uses.
+    ``n_best`` counts those that are the most frequent ones of their B id, ties
+    included, and ``count_sum`` adds up their corpus-wide uses.
 
     Id pairs are looked up in a broadcast table.  Where there are too many of
     them, it holds those used so often that only a bounded number can be; the
@@ -192,12 +191,13 @@ def with_link_support(aligned: DataFrame) -> DataFrame:
     least = n_links / BROADCAST_PAIRS if n_pairs > BROADCAST_PAIRS else 0
     found = rows.select("row", F.explode("links").alias("link")).select("row", "link.*").join(
         F.broadcast(counts.filter(F.col("uses") >= least)), ["a", "b"], "left")
-    support = lambda links: links.groupBy("row").agg(F.sum("best").alias("n_best"), F.sum("uses").alias("count_sum"))
+    support = lambda links: links.groupBy("row").agg(
+        F.sum(F.col("best") * F.col("n")).alias("n_best"), F.sum(F.col("uses") * F.col("n")).alias("count_sum"))
     supported = support(found)
     if least:
-        rare = found.filter("uses IS NULL").select("row", "a", "b").join(counts, ["a", "b"])
+        rare = found.filter("uses IS NULL").select("row", "a", "b", "n").join(counts, ["a", "b"])
         supported = supported.union(support(rare)).groupBy("row").agg(
             F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    return rows.join(supported, "row", "left").select(
-        *[c for c in aligned.columns if c != "links"], F.size("links").cast("long").alias("n_links"),
-        F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"))
+    return rows.drop("links").join(supported, "row", "left").select(
+        *[c for c in aligned.columns if c != "links"], F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"))

@@ -103,7 +103,7 @@ def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where two tokenizers cut every document alike, and how usual its token pairs are in the corpus."""
     aligned = alignment.align(read_table(spark, base_dir, "documents"), token_ranks(), token_ranks(name=PIECES_FILE))
     return alignment.with_link_support(aligned.select(
-        "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"),
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links",
         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"), "links"))
 
 
