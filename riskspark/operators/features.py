@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,16 @@ def temporal_features(df: DataFrame, time_col: str = "TransactionStartTime",
     return df.select(*others, *calendar_parts(time_col))
 
 
+def measure_aggregates(amount: Column, value: Column) -> list[Column]:
+    """The six customer measures, as aggregates of a customer's rows."""
+    return [F.coalesce(F.sum(amount), F.lit(0.0)).alias("total_transaction_amount"),
+            F.avg(amount).alias("avg_transaction_amount"),
+            F.count(amount).alias("transaction_count"),
+            F.stddev_samp(amount).alias("std_transaction_amount"),
+            F.coalesce(F.sum(value), F.lit(0.0)).alias("total_value"),
+            F.avg(value).alias("avg_value")]
+
+
 def fit_customer_measures(df: DataFrame, customer_col: str = "CustomerId",
                           amount_col: str = "Amount", value_col: str = "Value",
                           per: tuple[str, ...] = ()) -> DataFrame:
@@ -59,16 +69,9 @@ def fit_customer_measures(df: DataFrame, customer_col: str = "CustomerId",
     map-side partial aggregation, so a customer holding a large share of the
     rows costs no more than any other.
     """
-    amount = F.col(amount_col)
-    value = F.col(value_col)
     return (df.where(F.col(customer_col).isNotNull())
             .groupBy(customer_col, *per)
-            .agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("total_transaction_amount"),
-                 F.avg(amount).alias("avg_transaction_amount"),
-                 F.count(amount).alias("transaction_count"),
-                 F.stddev_samp(amount).alias("std_transaction_amount"),
-                 F.coalesce(F.sum(value), F.lit(0.0)).alias("total_value"),
-                 F.avg(value).alias("avg_value")))
+            .agg(*measure_aggregates(F.col(amount_col), F.col(value_col))))
 
 
 @dataclass

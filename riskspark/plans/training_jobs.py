@@ -19,7 +19,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.operators import evaluation as ev
@@ -365,13 +365,17 @@ REFERENCE_COEFFICIENTS = {
     "avg_value": (0.3, 8)}
 
 
+def reference_probability() -> Column:
+    return sc.logistic_probability(REFERENCE_COEFFICIENTS, REFERENCE_INTERCEPT)
+
+
 def score_batch_fixed_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every transaction with given coefficients, so that each probability can be checked by hand."""
     txns = transactions(spark, base_dir)
     if txns.isEmpty():
         raise ValueError("input to score is empty")
-    p = sc.logistic_probability(REFERENCE_COEFFICIENTS, REFERENCE_INTERCEPT)
-    scored = sc.label_scores(feat.transaction_features(txns).withColumn("p", p), "p", keep=["TransactionId"])
+    scored = sc.label_scores(feat.transaction_features(txns).withColumn("p", reference_probability()), "p",
+                             keep=["TransactionId"])
     for r in sc.score_summary(scored, []).collect():
         log.info("%s: %d rows", r["risk_label"], r["rows"])
     return scored

@@ -66,6 +66,14 @@ class TransactionStore:
             "row.*", "origin").write.parquet(merged)
         self._write(self.spark.read.parquet(merged), "overwrite")
 
+    def changed_customers(self, lines: DataFrame) -> DataFrame:
+        """Customers (``CustomerId``) who would gain, lose or see altered a transaction by merging ``lines``."""
+        new = latest_lines(lines).select(F.col("TransactionId").alias("_id"), F.struct(*TXN_COLUMNS).alias("new"))
+        old = self.read().select(F.col("TransactionId").alias("_id"), F.struct(*TXN_COLUMNS).alias("old"))
+        changed = new.join(old, "_id", "left").where(~F.col("new").eqNullSafe(F.col("old")))
+        return changed.select(F.explode(F.array("new.CustomerId", "old.CustomerId")).alias("CustomerId")).where(
+            F.col("CustomerId").isNotNull()).distinct()
+
     def _part(self):
         return F.pmod(F.xxhash64("TransactionId"), F.lit(self.parts)).cast("int")
 

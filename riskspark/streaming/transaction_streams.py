@@ -3,8 +3,8 @@
 Transactions arrive as Parquet files.  Aggregates are stateful streaming
 group-bys in update mode; each micro-batch writes the keys it changed, and
 the current table is the latest row per key.  Customer state has no
-watermark (every customer is kept); daily volume keeps a 32-day watermark,
-so rows up to 31 days late still count and older days leave the state store.
+watermark (every customer is kept), and neither has daily volume, so rows
+count however late they arrive.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.calendar import utc_date
 from riskspark.functions.numeric import floor_days
+from riskspark.operators.customer_scores import latest_features
 from riskspark.operators.features import fit_customer_measures
+from riskspark.operators.scoring import label_scores
 from riskspark.operators.segmentation import _micros
 from riskspark.session import new_work_path
 from riskspark.sources.tables import TXN_SCHEMA, normalize_transactions, stream_source
@@ -86,6 +88,20 @@ def daily_volume_stream(spark: SparkSession, source: str, out: str, checkpoint:
         F.coalesce("total_value", F.lit(0.0)).alias("total_value"))
 
 
+def customer_score_stream(spark: SparkSession, source: str, out: str, checkpoint: str, probability: Column,
+                          file_glob: str | None = None) -> DataFrame:
+    """Keep every customer's risk score current while transactions arrive in any order.
+
+    Each batch writes new scores of the customers it touched.  A late row
+    changes a customer's measures, and is scored itself only if no later one
+    is known.
+    """
+    tx = transaction_stream(spark, source, file_glob=file_glob)
+    scores = label_scores(latest_features(tx).withColumn("p", probability), keep=["CustomerId", "TransactionId"])
+    _run_keyed(scores, ["CustomerId"], out, checkpoint)
+    return latest_per_key(read_batches(spark, out, scores.schema), ["CustomerId"])
+
+
 def _run_on_table(job, spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     work = new_work_path(spark, name)
     source, file_glob = stream_source(spark, base_dir, "txn_log")
