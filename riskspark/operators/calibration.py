@@ -35,13 +35,15 @@ def pool(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = frame["model_name"].astype(object).where(frame["model_name"].notna(), None)
         for name, start, n, positives in zip(names, *(frame[c].tolist() for c in ("start", "n", "positives"))):
             if name != model:
-                yield finished()
+                if steps:
+                    yield finished()
                 model, steps = name, []
             while steps and steps[-1][2] * n >= positives * steps[-1][1]:
                 start, more, hits = steps.pop()
                 n, positives = n + more, positives + hits
             steps.append((start, n, positives))
-    yield finished()
+    if steps:
+        yield finished()
 
 
 @dataclass

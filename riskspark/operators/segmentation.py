@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.numeric import floor_days
+from riskspark.operators.shared_kmeans import best_centres, nearest
+from riskspark.session import new_work_path
 
 log = logging.getLogger(__name__)
 
@@ -159,29 +158,19 @@ def standardize_columns(df: DataFrame, cols: list[str], suffix: str = "_z") -> D
     return out
 
 
-def rfm_kmeans(rfm: DataFrame, k: int = 3, runs: int = 10, seed: int = 42,
-               max_iter: int = 300, parallelism: int = 4) -> DataFrame:
+def rfm_kmeans(rfm: DataFrame, k: int = 3, runs: int = 10, seed: int = 42, max_iter: int = 300) -> DataFrame:
     """Best of ``runs`` seeded K-Means fits on standardised R, F, M.
 
-    Runs with seeds ``seed .. seed + runs - 1`` are launched from driver
-    threads over one cached feature table; the fit with the lowest
-    within-cluster sum of squares is kept.
+    All runs share their passes over the customers; the one with the lowest
+    within-cluster sum of squares is kept.  Customers with a missing measure
+    are left out.
     """
-    base = rfm.where(F.col("Recency").isNotNull() & F.col("Frequency").isNotNull()
-                     & F.col("Monetary").isNotNull())
-    scaled = standardize_columns(base, RFM_COLUMNS)
-    features = VectorAssembler(inputCols=[f"{c}_z" for c in RFM_COLUMNS],
-                               outputCol="features").transform(scaled)
-    features = features.select("CustomerId", *RFM_COLUMNS, "features").persist()
-    features.count()
-
-    def fit(s):
-        model = KMeans(k=k, seed=s, maxIter=max_iter, featuresCol="features",
-                       predictionCol="cluster").fit(features)
-        return model.summary.trainingCost, s, model
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(fit, [seed + i for i in range(runs)]))
-    best = min(results, key=lambda r: (r[0], r[1]))[2]
-    return best.transform(features).select(
-        "CustomerId", *RFM_COLUMNS, F.col("cluster").cast("int").alias("cluster"))
+    path, scaled = new_work_path(rfm.sparkSession, "customers"), [f"{c}_z" for c in RFM_COLUMNS]
+    # Measured once and read back, as every later step needs the customers again.
+    rfm.dropna(subset=RFM_COLUMNS).select("CustomerId", *RFM_COLUMNS).write.parquet(path)
+    rows = standardize_columns(rfm.sparkSession.read.parquet(path), RFM_COLUMNS)
+    cached = rows.select("CustomerId", *scaled).persist()
+    centres = best_centres(cached, "CustomerId", scaled, k, [seed + i for i in range(runs)], max_iter)
+    cached.unpersist()
+    cluster = nearest(scaled, centres) if len(centres) else F.lit(0)
+    return rows.select("CustomerId", *RFM_COLUMNS, cluster.alias("cluster"))

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskspark.sources import csv_drops
 from riskspark.sources.tables import TXN_SCHEMA
@@ -39,5 +40,5 @@ def run_csv_ingest_stream(spark: SparkSession, landing: str, out: str, quarantin
         classified.unpersist()
 
     run_available(files.writeStream.foreachBatch(handle), checkpoint)
-    schema = TXN_SCHEMA.add("drop_file", "string").add("line_no", "long")
+    schema = StructType(list(TXN_SCHEMA.fields)).add("drop_file", "string").add("line_no", "long")
     return read_batches(spark, out, schema).drop("batch")

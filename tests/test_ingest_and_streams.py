@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from riskspark.plans import feature_jobs, ingest_jobs
 from riskspark.sources import csv_drops
-from riskspark.sources.tables import transactions
+from riskspark.sources.tables import read_table, transactions
 from riskspark.streaming import transaction_streams as ts
+from riskspark.streaming.csv_ingest_stream import run_csv_ingest_stream
 from tests.oracle import assert_same_rows, duckdb_rows
 
 HEADER = csv_drops.HEADER
@@ -61,6 +62,37 @@ def test_ingest_missing_path_fails(spark):
         csv_drops.read_drop_files(spark, "/nonexistent/landing")
 
 
+def test_large_drop_files_are_numbered_across_blocks(spark, tmp_path):
+    files = {"landing/day 1/a+b.csv": [f"line {i} " + "x" * (i % 50) for i in range(3000)],
+             "landing/c.csv": ["", "only\r", ""], "landing/d.csv": ["y" * 9000, "z"]}
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes("\n".join(lines).encode() + b"\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = csv_drops.read_drop_files(spark, str(tmp_path / "landing"))
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len({r["task"] for r in rows}) > 10
+    want = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    assert sorted((r["drop_file"], r["line_no"], r["line"]) for r in rows) == sorted(want)
+
+
+def test_landed_files_are_ingested_once(spark, small_dir, tmp_path):
+    lines = read_table(spark, small_dir, "csv_drops").toPandas().sort_values(["drop_file", "line_no"])
+    files = list(lines.groupby("drop_file"))
+    args = [str(tmp_path / name) for name in ("landing", "out", "quarantine", "checkpoint")]
+    for half in (files[:len(files) // 2], files[len(files) // 2:]):
+        for name, part in half:
+            (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / name).write_bytes("\n".join(part["line"]).encode() + b"\n")
+        table = run_csv_ingest_stream(spark, *args, root="landing")
+    want = ingest_jobs.ingest_csv_transactions(spark, small_dir).select(*table.columns)
+    assert table.exceptAll(want).isEmpty() and want.exceptAll(table).isEmpty()
+
+
 def test_requests_partition_the_table(spark, sf_dir):
     total = spark.read.parquet(f"{sf_dir}/score_requests.parquet").count()
     ok = ingest_jobs.validate_requests(spark, sf_dir)

@@ -1,8 +1,11 @@
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from riskspark.operators import segmentation as seg
 from riskspark.plans import segments
+from riskspark.sources.tables import transactions
 from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -54,3 +57,24 @@ def test_kmeans_finds_known_optimum(spark):
     labelled = {r.CustomerId: r.is_high_risk for r in seg.label_customers(clustered).collect()}
     assert labelled["C4"] == labelled["C5"] == 1
     assert sum(labelled.values()) == 2
+
+
+def test_shared_kmeans_passes_reach_the_cost_of_separate_fits(spark, sf_dir):
+    rfm = seg.compute_rfm(transactions(spark, sf_dir)).dropna()
+    scaled = [f"{c}_z" for c in seg.RFM_COLUMNS]
+    rows = VectorAssembler(inputCols=scaled, outputCol="features").transform(
+        seg.standardize_columns(rfm, seg.RFM_COLUMNS)).persist()
+    separate = min(KMeans(k=3, seed=s, maxIter=300).fit(rows).summary.trainingCost for s in range(4))
+    x = rows.join(seg.rfm_kmeans(rfm).select("CustomerId", "cluster"), "CustomerId").toPandas()
+    means = x.groupby("cluster")[scaled].mean()
+    distances = ((x[scaled].to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
+    own = distances[range(len(x)), means.index.get_indexer(x["cluster"])]
+    assert (own <= distances.min(axis=1) + 1e-9).all()
+    assert own.sum() <= separate * 1.001
+
+
+def test_kmeans_of_few_or_no_customers(spark):
+    schema = "CustomerId string, Recency long, Frequency long, Monetary double"
+    same = spark.createDataFrame([("C1", 1, 1, 1.0), ("C2", 1, 1, 1.0), ("C3", None, 1, 1.0)], schema)
+    assert [(r["CustomerId"], r["cluster"]) for r in seg.rfm_kmeans(same).orderBy("CustomerId").collect()] == [("C1", 0), ("C2", 0)]
+    assert seg.rfm_kmeans(same.limit(0)).isEmpty()
