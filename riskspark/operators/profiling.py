@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 
 from riskspark.functions.calendar import DAY_NAMES, utc_date, utc_hour, utc_weekday
 from riskspark.functions.numeric import round_half_even
-from riskspark.operators.quantiles import (exact_quantiles, long_series,
-                                           quantile_table, quantiles_to_driver)
+from riskspark.operators.quantiles import long_series, moments, quantile_table, quantiles_to_driver, value_counts
 
 CATEGORY_COLUMNS = ["ProductCategory", "ChannelId", "ProviderId", "PricingStrategy"]
 
@@ -100,14 +99,11 @@ def describe_all(df: DataFrame) -> DataFrame:
     if text_cols:
         per_value = (_stack_text(df, text_cols).where(F.col("value").isNotNull())
                      .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-        per_value = per_value.persist()
+        # The smallest text among the most frequent ones.
         summary = per_value.groupBy("column_name").agg(
-            F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"),
-            F.max("n").alias("freq"))
-        top = (per_value.join(F.broadcast(summary.select("column_name", F.col("freq").alias("n"))),
-                              ["column_name", "n"])
-               .groupBy("column_name").agg(F.min("value").alias("top")))
-        summary = _for_each(df, text_cols, summary.join(top, "column_name"), "column_name", ("count", "unique"))
+            F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"), F.max("n").alias("freq"),
+            F.min(F.struct((-F.col("n")).alias("rank"), "value"))["value"].alias("top"))
+        summary = _for_each(df, text_cols, summary, "column_name", ("count", "unique"))
         parts.append(summary.select(
             "column_name", F.col("count").cast("long"), F.col("unique").cast("long"), "top",
             F.col("freq").cast("long"),
@@ -116,16 +112,10 @@ def describe_all(df: DataFrame) -> DataFrame:
     numeric = {c: F.col(c) for c in num_cols}
     numeric.update({c: F.unix_micros(F.col(c)) / F.lit(1e6) for c in time_cols})
     if numeric:
-        series = long_series(df, numeric)
-        moments = series.groupBy("series").agg(
-            F.count("x").alias("count"), F.avg("x").alias("mean"),
-            F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"))
-        quarts = quantile_table(series, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-        all_num = F.array(*[F.lit(c) for c in numeric])
-        names = df.agg(F.count(F.lit(1)).alias("_")).select(F.explode(all_num).alias("series"))
-        stats = (names.join(moments, "series", "left").join(quarts, "series", "left")
-                 .select(F.col("series").alias("column_name"),
-                         F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+        counts = value_counts(long_series(df, numeric))
+        quarts = quantile_table(counts, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+        stats = (_for_each(df, list(numeric), moments(counts).join(quarts, "series"), "series", ("n",))
+                 .select(F.col("series").alias("column_name"), F.col("n").cast("long").alias("count"),
                          F.lit(None).cast("long").alias("unique"),
                          F.lit(None).cast("string").alias("top"),
                          F.lit(None).cast("long").alias("freq"),
@@ -155,12 +145,8 @@ def _bias_corrected(n: Column, g1: Column, g2: Column, m2: Column):
 
 def numeric_moments(df: DataFrame, columns: tuple[str, ...] = ("Amount", "Value")) -> DataFrame:
     """Summary with bias-corrected skewness and excess kurtosis (pandas' definitions)."""
-    series = long_series(df, {c: c for c in columns})
-    m = series.groupBy("series").agg(
-        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), F.max("x").alias("max"), F.var_pop("x").alias("m2"),
-        F.skewness("x").alias("g1"), F.kurtosis("x").alias("g2"))
-    q = quantile_table(series, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    counts = value_counts(long_series(df, {c: c for c in columns}))
+    m, q = moments(counts), quantile_table(counts, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
     n = F.col("n").cast("double")
     skew, kurt = _bias_corrected(n, F.col("g1"), F.col("g2"), F.col("m2"))
     return (_for_each(df, columns, m.join(q, "series"), "series", ("n",)).select(
@@ -196,7 +182,7 @@ def histograms(df: DataFrame, bins: dict[str, int] | None = None) -> DataFrame:
     """
     bins = bins or HISTOGRAM_BINS
     series = _distribution_series(df).where(F.col("series").isin(list(bins)))
-    counted = series.groupBy("series", "x").agg(F.count(F.lit(1)).alias("c")).persist()
+    counted = value_counts(series)
     ranges = {r["series"]: (r["lo"], r["hi"]) for r in
               counted.groupBy("series").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
     specs = []
@@ -243,14 +229,11 @@ def density_curve(df: DataFrame, points: int = 200) -> DataFrame:
     (value, count) first; each task then adds its values' kernels into a
     ``points``-long vector with numpy, so no value-by-grid pairs are shuffled.
     """
-    series = _distribution_series(df)
-    counted = series.groupBy("series", "x").agg(F.count(F.lit(1)).alias("c"))
-    stats = {r["series"]: r for r in series.groupBy("series").agg(
-        F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
-        F.stddev_samp("x").alias("sd")).collect()}
+    counted = value_counts(_distribution_series(df))
+    stats = {r["series"]: r for r in moments(counted).collect()}
     params = {}
     for name in HISTOGRAM_BINS:
-        n, lo, hi, sd = [stats[name][k] for k in ("n", "lo", "hi", "sd")] if name in stats else (0, None, None, None)
+        n, lo, hi, sd = [stats[name][k] for k in ("n", "min", "max", "std")] if name in stats else (0, None, None, None)
         params[name] = (n, lo, hi, sd * n ** (-0.2) if n >= 2 and sd else None)
 
     def kernel_sums(batches):
@@ -275,7 +258,7 @@ def density_curve(df: DataFrame, points: int = 200) -> DataFrame:
         for i in range(points):
             grid_rows.append((name, i, float(xs[i]) if xs[i] is not None else None,
                               float(n * h * math.sqrt(2 * math.pi)) if h else None))
-    grid = series.sparkSession.createDataFrame(
+    grid = df.sparkSession.createDataFrame(
         grid_rows, "series string, point int, x double, norm double")
     return (grid.join(sums, ["series", "point"], "left")
             .select("series", "point", "x",
@@ -409,23 +392,20 @@ def _box_series(df: DataFrame) -> DataFrame:
 
 def box_stats(df: DataFrame) -> DataFrame:
     """Quartiles, 1.5-IQR whiskers and points beyond them, per series."""
-    series = _box_series(df).persist()
-    q = quantile_table(series, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    counts = value_counts(_box_series(df))
+    q = quantile_table(counts, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fenced = q.select("series", "q1", "median", "q3",
                       (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lf"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("uf"))
     x = F.col("x")
-    whiskers = (series.join(F.broadcast(fenced), "series")
-                .groupBy("series", "q1", "median", "q3")
-                .agg(F.min(F.when(x >= F.col("lf"), x)).alias("lower_whisker"),
-                     F.max(F.when(x <= F.col("uf"), x)).alias("upper_whisker")))
-    counted = (series.join(F.broadcast(whiskers.select("series", "lower_whisker", "upper_whisker")),
-                           "series")
-               .groupBy("series")
-               .agg(F.count_if((x < F.col("lower_whisker")) | (x > F.col("upper_whisker")))
-                    .alias("outliers")))
+    # Whiskers end at the outermost values inside the fences, so what lies beyond them is outside the fences.
+    low, high = x < F.col("lf"), x > F.col("uf")
+    boxes = (counts.join(F.broadcast(fenced), "series")
+             .groupBy("series", "q1", "median", "q3")
+             .agg(F.min(F.when(~low, x)).alias("lower_whisker"), F.max(F.when(~high, x)).alias("upper_whisker"),
+                  F.sum(F.when(low | high, F.col("c")).otherwise(0)).alias("outliers")))
     names = ["amount", "value", "txns_per_customer"]
-    return (_for_each(df, names, whiskers.join(counted, "series"), "series", ("outliers",))
+    return (_for_each(df, names, boxes, "series", ("outliers",))
             .select("series", "q1", "median", "q3", "lower_whisker", "upper_whisker",
                     F.col("outliers").cast("long")).orderBy("series"))
 
@@ -479,25 +459,29 @@ def fraud_by_value_decile(df: DataFrame, value_col: str = "Value") -> DataFrame:
 def customer_activity(df: DataFrame) -> DataFrame:
     """Summary of rows per customer and the customers seen exactly once."""
     per = (df.where(F.col("CustomerId").isNotNull()).groupBy("CustomerId")
-           .agg(F.count(F.lit(1)).alias("k"))).persist()
-    series = per.select(F.lit("k").alias("series"), F.col("k").cast("double").alias("x"))
-    q = quantile_table(series, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-    summary = per.agg(F.count(F.lit(1)).alias("customers"), F.avg("k").alias("mean"),
-                      F.stddev_samp("k").alias("std"), F.min("k").alias("min"),
-                      F.max("k").alias("max"), F.count_if(F.col("k") == 1).alias("one"))
-    summary = summary.select("*", F.lit("k").alias("series"))
-    return summary.join(q, "series", "left").select(
-        F.col("customers").cast("long"), "mean", "std", F.col("min").cast("long"),
+           .agg(F.count(F.lit(1)).cast("double").alias("x")))
+    counts = value_counts(per.select(F.lit("k").alias("series"), "x"))
+    once = counts.groupBy("series").agg(F.sum(F.when(F.col("x") == 1, F.col("c")).otherwise(0)).alias("one"))
+    summary = moments(counts).join(once, "series").join(
+        quantile_table(counts, [0.25, 0.5, 0.75], ["p25", "p50", "p75"]), "series")
+    return _for_each(df, ["k"], summary, "series", ("n", "one")).select(
+        F.col("n").cast("long").alias("customers"), "mean", "std", F.col("min").cast("long"),
         "p25", "p50", "p75", F.col("max").cast("long"),
         F.col("one").cast("long").alias("one_txn_customers"),
-        (F.col("one") / F.col("customers")).alias("one_txn_share"))
+        F.try_divide("one", "n").alias("one_txn_share"))
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per column: mergeable sketches, no value shuffle."""
-    agg = df.agg(*[F.approx_count_distinct(_value_as_text(df, c), rsd).alias(f"c{i}")
-                   for i, c in enumerate(df.columns)])
-    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("long").alias("approx_distinct"))
+    """Distinct counts per column from HyperLogLog sketches: mergeable, no value shuffle.
+
+    ``rsd`` is the relative error of large counts.  The sketches list their
+    first values, so a column of a few categories is counted exactly.
+    """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    # Sketches pass over empty text; the mark in front lets it count.
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), _value_as_text(df, c)), size))
+                   .alias(f"c{i}") for i, c in enumerate(df.columns)])
+    cells = [F.struct(F.lit(c).alias("column_name"), F.coalesce(f"c{i}", F.lit(0)).cast("long").alias("approx_distinct"))
              for i, c in enumerate(df.columns)]
     return agg.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskspark.session import staged
+
 DEFAULT_BUCKETS = 256
 
 
@@ -28,25 +30,61 @@ def long_series(df: DataFrame, columns: dict[str, object]) -> DataFrame:
     return stacked.where(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
+def value_counts(series: DataFrame) -> DataFrame:
+    """How often each value of each series occurs, as (series, x, c) in the working folder.
+
+    Quantiles, moments, whiskers and bins depend on nothing else, so their
+    passes read this table and not the rows.
+    """
+    return staged(series.groupBy("series", "x").agg(F.count(F.lit(1)).alias("c")), "value-counts")
+
+
+def moments(counts: DataFrame) -> DataFrame:
+    """Size, range, mean and spread of each series in a table of :func:`value_counts`.
+
+    Returns (series, n, min, max, mean, std, m2, g1, g2): ``std`` of a sample,
+    null for one value; ``m2``, ``g1`` and ``g2`` the population's variance,
+    skewness and excess kurtosis, the last two null without variance.
+    Deviations are taken from the mean in a second pass, so large values with
+    a small spread keep their digits.
+    """
+    x, c = F.col("x"), F.col("c")
+    centres = counts.groupBy("series").agg(
+        F.sum("c").alias("n"), F.min("x").alias("min"), F.max("x").alias("max"),
+        (F.sum(x * c) / F.sum("c")).alias("mean"))
+    # A constant is its own mean, without rounding.
+    centres = centres.withColumn("mean", F.when(F.col("min") == F.col("max"), F.col("min")).otherwise(F.col("mean")))
+    off = x - F.col("mean")
+    sums = counts.join(F.broadcast(centres), "series").groupBy("series", "n", "min", "max", "mean").agg(
+        F.sum(c * off * off).alias("s2"), F.sum(c * off * off * off).alias("s3"),
+        F.sum(c * off * off * off * off).alias("s4"))
+    n, m2 = F.col("n"), F.col("m2")
+    return sums.withColumn("m2", F.col("s2") / n).select(
+        "series", "n", "min", "max", "mean", F.when(n > 1, F.sqrt(F.col("s2") / (n - 1))).alias("std"), "m2",
+        F.when(m2 > 0, F.col("s3") / n / F.pow(m2, F.lit(1.5))).alias("g1"),
+        F.when(m2 > 0, F.col("s4") / n / (m2 * m2) - 3).alias("g2"))
+
+
 def exact_quantiles(series: DataFrame, probs: list[float],
                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Linear-interpolated quantiles of each series.
 
-    ``series`` holds (series, x) rows without nulls.  Returns
+    ``series`` holds (series, x) rows without nulls, or their
+    :func:`value_counts` where the caller needs those too.  Returns
     (series, q, value, n); the value at level q sits at 0-based rank
     h = (n - 1) q, interpolated between ranks floor(h) and ceil(h) as
     ``v_lo + (h - floor(h)) * (v_hi - v_lo)``.
     """
-    counts = series.groupBy("series", "x").agg(F.count(F.lit(1)).alias("c"))
-    counts = counts.persist()
+    counts = series if "c" in series.columns else value_counts(series)
     splits = [i / buckets for i in range(1, buckets)]
+    # Kept in a file: computed anew, approximate bounds could differ between passes.
     bounds = (counts.groupBy("series")
               .agg(F.array_sort(F.array_distinct(
                   F.percentile_approx("x", splits, 10 * buckets))).alias("bounds")))
+    bounds = staged(bounds, "bucket-bounds")
     bucketed = (counts.join(F.broadcast(bounds), "series")
                 .select("series", "x", "c",
                         F.size(F.filter("bounds", lambda b: b < F.col("x"))).alias("bucket")))
-    bucketed = bucketed.persist()
     per_bucket = bucketed.groupBy("series", "bucket").agg(F.sum("c").alias("bc"))
     w = Window.partitionBy("series").orderBy("bucket")
     # One row per series: n and the start rank of every bucket (at most
