@@ -23,19 +23,21 @@ from riskspark.operators.scoring import label_scores
 from riskspark.operators.segmentation import _micros
 from riskspark.session import new_work_path
 from riskspark.sources.tables import TXN_SCHEMA, normalize_transactions, stream_source
-from riskspark.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available
+from riskspark.streaming.sinks import BATCH_SIZE, batch_writer, latest_per_key, read_batches, run_available
 
 RFM_STREAM_SNAPSHOT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
-def transaction_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
+def transaction_stream(spark: SparkSession, source: str, batch_size: int = BATCH_SIZE,
                        file_glob: str | None = None) -> DataFrame:
     """Transactions from Parquet files in folder ``source`` as they appear.
 
     ``file_glob`` limits the files picked up (for example one table's file
-    in a folder holding several tables).
+    in a folder holding several tables).  ``batch_size`` bounds the bytes of
+    the files in a micro-batch: each batch opens and saves the whole state, so
+    their number must not follow the number of files.
     """
-    reader = spark.readStream.schema(TXN_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TXN_SCHEMA).option("maxBytesPerTrigger", batch_size)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return normalize_transactions(reader.parquet(source))

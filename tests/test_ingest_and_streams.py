@@ -164,3 +164,11 @@ def test_stream_survives_restart(spark, sf_dir):
     diff = got.join(expected, "txn_date", "full").where(
         F.col("rows").isNull() | F.col("count").isNull() | (F.col("rows") != F.col("count")))
     assert diff.count() == 0
+
+
+@pytest.mark.parametrize("stream", [ts.customer_aggregates_stream, ts.rfm_stream, ts.daily_volume_stream])
+def test_small_files_share_a_batch(spark, small_dir, tmp_path, stream):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    transactions(spark, small_dir).repartition(5).write.parquet(source)
+    assert stream(spark, source, out, str(tmp_path / "checkpoint")).count() > 0
+    assert [name for name in os.listdir(out) if name.startswith("batch=")] == ["batch=0"]
