@@ -3,9 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskspark.operators import profiling
-from riskspark.operators.quantiles import moments, value_counts
+from riskspark.operators.quantiles import bucket_of, moments, value_counts
 from riskspark.plans import evaluation_jobs, profile_reports
 from riskspark.sources.tables import TXN_SCHEMA, transactions
 
@@ -108,3 +109,12 @@ def test_profiles_leave_nothing_cached(spark, small_dir):
                 profile_reports.customer_activity, evaluation_jobs.roc_auc):
         job(spark, small_dir).collect()
     assert cached() == before
+
+
+@pytest.mark.parametrize("size", [0, 1, 3, 255])
+def test_bucket_is_the_number_of_bounds_below(spark, size):
+    bounds = [float(i) for i in range(size)]
+    values = [-1.0, 0.0, 0.5, 1.0, 2.0, 127.5, 254.0, 300.0]
+    rows = spark.createDataFrame([(x, bounds) for x in values], "x double, bounds array<double>")
+    found = dict(rows.select("x", bucket_of(F.col("x"), F.col("bounds"))).collect())
+    assert found == {x: sum(b < x for b in bounds) for x in values}
