@@ -1,5 +1,6 @@
 import math
 
+import pyarrow as pa
 import pytest
 
 from riskspark.functions.decisions import RISK_PROFILES
@@ -110,3 +111,17 @@ def test_profiles_are_ordered(spark, sf_dir):
         assert v["conservative"] <= v["moderate"] <= v["aggressive"]
     assert set(RISK_PROFILES) == {"conservative", "moderate", "aggressive"}
     assert not math.isnan(rows[0].credit_limit_pct)
+
+
+def test_roc_area_adds_up_over_pieces_of_sorted_scores():
+    models, s = ["a"] * 5 + ["b"] * 3, [0.1, 0.2, 0.4, 0.5, 0.9, 0.3, 0.6, 0.7]
+    pos, neg = [0, 1, 2, 0, 1, 0, 1, 1], [2, 1, 0, 3, 0, 1, 1, 0]
+    batch = pa.RecordBatch.from_arrays([pa.array(v) for v in (models, s, pos, neg)], ["model", "s", "pos", "neg"])
+    for size in (2, 3, 8):
+        found = [r for part in ev._ranked_pieces(batch.slice(i, size) for i in range(0, 8, size)) for r in part.to_pylist()]
+        for model in "ab":
+            before = wins = 0
+            for r in (r for r in found if r["model"] == model):
+                wins, before = wins + r["wins"] + r["pos"] * before, before + r["neg"]
+            own = [(x, p, n) for m, x, p, n in zip(models, s, pos, neg) if m == model]
+            assert wins == sum(p * n * ((y < x) + (y == x) / 2) for x, p, _ in own for y, _, n in own)
