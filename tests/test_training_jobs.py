@@ -115,3 +115,11 @@ def test_scoring_without_a_training_run_tunes_on_the_risk_label(spark, small_dir
     found = tj.saved_model(spark, small_dir)
     assert found.stages[-1].getRegParam() == pytest.approx(wanted.stages[-1].getRegParam())
     assert np.allclose(found.stages[-1].coefficients.toArray(), wanted.stages[-1].coefficients.toArray(), atol=1e-3)
+
+
+def test_fitting_rows_are_dealt_into_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(tj, "ROWS_PER_FIT_PARTITION", 100)
+    rows = tj.fitting_rows(spark.range(0, 1000, 1, 2))
+    sizes = rows.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    rows.unpersist()
+    assert sizes.sum() == 1000 and sizes.max() <= 110
