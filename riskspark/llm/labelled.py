@@ -47,12 +47,11 @@ def first_of_copies(words: Words) -> np.ndarray:
     hashes = words.hashes
     runs = np.concatenate([window_hashes(hashes, 3), hashes[-2:], [np.uint64(0)]])
     least = [np.minimum.reduceat(mixed(runs ^ np.uint64(salt)), words.first[:-1]) for salt in range(1, 9)]
-    seen: set[tuple[int, int]] = set()
-    fresh = np.empty(len(words.first) - 1, bool)
-    for i, row in enumerate(np.stack(least, 1).tolist()):
-        marks = set(enumerate(row))
-        fresh[i] = not marks & seen
-        seen |= marks
+    fresh = np.ones(len(words.first) - 1, bool)
+    for marks in least:
+        earliest = np.zeros(len(fresh), bool)
+        earliest[np.unique(marks, return_index=True)[1]] = True
+        fresh &= earliest
     return fresh
 
 

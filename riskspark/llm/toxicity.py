@@ -19,15 +19,24 @@ WEIGHT_BITS = 20
 # A feature marks toxic tokens only if it is this many times more frequent in toxic
 # documents than in clean ones.
 MIN_RATIO = 40
-# Fitting cuts documents into runs of this many tokens.
+# Fitting cuts documents into runs of this many tokens, and works on about so many tokens at once.
 FIT_RUN = 256
+FIT_BLOCK = 1 << 19
 
 
 def token_features(words: Words) -> np.ndarray:
     """Weight positions of each token, one row per kind of feature."""
-    kinds = [words.hashes, *(words.heads(n) for n in HEADS)]
-    shift = np.uint64(64 - WEIGHT_BITS)
-    return np.stack([(h * np.uint64(2 * i + 1) >> shift).astype(np.int32) for i, h in enumerate(kinds)])
+    shift, found = np.uint64(64 - WEIGHT_BITS), np.empty((1 + len(HEADS), len(words.starts)), np.int32)
+    for i, size in enumerate((None, *HEADS)):
+        hashes = words.heads(size) if size else words.hashes
+        found[i] = hashes * np.uint64(2 * i + 1) >> shift
+    return found
+
+
+def _blocks(first: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of whole sequences, from one number to another, with about ``FIT_BLOCK`` tokens each."""
+    cuts = np.searchsorted(first, np.arange(0, first[-1], FIT_BLOCK)).tolist() + [len(first) - 1]
+    return [(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
 
 
 def marginals(odds: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -81,8 +90,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.slope * self.evidence(first, toxic) + self.offset)))
 
 
-def _labelled_tokens(features: np.ndarray, document: np.ndarray, toxic: np.ndarray,
-                     fresh: np.ndarray) -> np.ndarray:
+def _documents_with(kind: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """How many of the ``chosen`` documents hold each feature."""
+    found = np.zeros(1 << WEIGHT_BITS, np.int64)
+    for a, b in _blocks(first):
+        document = np.repeat(np.arange(a, b), np.diff(first[a:b + 1]))
+        counted = chosen[document]
+        pairs = np.unique(document[counted] << WEIGHT_BITS | kind[first[a]:first[b]][counted])
+        found += np.bincount(pairs & (1 << WEIGHT_BITS) - 1, minlength=len(found))
+    return found
+
+
+def _labelled_tokens(features: np.ndarray, first: np.ndarray, toxic: np.ndarray, fresh: np.ndarray) -> np.ndarray:
     """Mark the tokens of toxic documents that hardly occur in clean ones.
 
     Documents are labelled as wholes; a token counts as toxic if its document
@@ -92,19 +111,15 @@ def _labelled_tokens(features: np.ndarray, document: np.ndarray, toxic: np.ndarr
     """
     marked = np.zeros(features.shape[1], bool)
     n_toxic, n_clean = max((toxic & fresh).sum(), 1), max((~toxic & fresh).sum(), 1)
-    counted = fresh[document]
     for kind in features:
-        pairs = np.unique(document[counted].astype(np.int64) << WEIGHT_BITS | kind[counted])
-        feature, of_toxic = pairs & (1 << WEIGHT_BITS) - 1, toxic[pairs >> WEIGHT_BITS]
-        there = np.bincount(feature[of_toxic], minlength=1 << WEIGHT_BITS)
-        elsewhere = np.bincount(feature[~of_toxic], minlength=1 << WEIGHT_BITS)
-        share, chance = there / np.maximum(there + elsewhere, 1), of_toxic.mean()
+        there, elsewhere = (_documents_with(kind, first, fresh & chosen) for chosen in (toxic, ~toxic))
+        share, chance = there / np.maximum(there + elsewhere, 1), there.sum() / (there.sum() + elsewhere.sum())
         surprise = there * np.log(np.maximum(share, 1e-9) / chance) + elsewhere * np.log(
             np.maximum(1 - share, 1e-9) / (1 - chance))
         typical = (surprise > np.log(np.count_nonzero(there)) + 1) & (
             there / n_toxic >= MIN_RATIO * (elsewhere + 0.5) / n_clean)
         marked |= typical[kind]
-    return marked & toxic[document]
+    return marked & np.repeat(toxic, np.diff(first))
 
 
 def fit(df: DataFrame, label: str, key: str = "doc_id", text: str = "text", rounds: int = 40) -> ToxicityModel:
@@ -112,6 +127,7 @@ def fit(df: DataFrame, label: str, key: str = "doc_id", text: str = "text", roun
 
     Maximises the likelihood of the token labels with adaptive gradient steps,
     then fits the document line by a few Newton steps on the same sample.
+    Tokens are gone through in blocks, as the driver holds the whole sample.
     Without toxic or clean rows the model finds nothing toxic.
     """
     sample = labelled_sample(df, label, key, text)
@@ -121,8 +137,7 @@ def fit(df: DataFrame, label: str, key: str = "doc_id", text: str = "text", roun
         return model
     words = split_words(sample["text"].combine_chunks(), lower=True, separators=PUNCTUATION)
     features = token_features(words)
-    document = np.repeat(np.arange(len(toxic)), np.diff(words.first))
-    target = _labelled_tokens(features, document, toxic, first_of_copies(words)).astype(float)
+    target = _labelled_tokens(features, words.first, toxic, first_of_copies(words)).astype(float)
     runs = np.unique(np.concatenate([words.first, *(
         np.arange(a, b, FIT_RUN) for a, b in zip(words.first[:-1], words.first[1:]) if b - a > FIT_RUN)]))
     inner = np.ones(len(target), bool)
@@ -130,10 +145,12 @@ def fit(df: DataFrame, label: str, key: str = "doc_id", text: str = "text", roun
     follows = np.flatnonzero(inner)
     model.moves[0, 1] = model.moves[1, 1] = np.log((target.mean() + 1e-6) / (1 - target.mean() + 1e-6))
     squares, move_squares = np.full(len(model.weights), 1e-8), np.full((2, 2), 1e-8)
-    wanted_moves = _moves(target, follows)
+    wanted_moves, given = _moves(target, follows), np.empty(len(target))
     for _ in range(rounds):
-        strength = sum(model.weights[kind] for kind in features)
-        given = marginals(np.exp(np.clip(strength, -30, 30)), runs, np.exp(model.moves))
+        for a, b in _blocks(runs):
+            part = slice(runs[a], runs[b])
+            strength = sum(model.weights[kind[part]] for kind in features)
+            given[part] = marginals(np.exp(np.clip(strength, -30, 30)), runs[a:b + 1] - runs[a], np.exp(model.moves))
         error = target - given
         busy = np.flatnonzero(np.abs(error) > 1e-7)
         slope = -1e-3 * model.weights
@@ -144,7 +161,9 @@ def fit(df: DataFrame, label: str, key: str = "doc_id", text: str = "text", roun
         move_slope = wanted_moves - _moves(given, follows)
         move_squares += move_slope ** 2
         model.moves += 0.2 * move_slope / np.sqrt(move_squares)
-    _, given = model.tag(sample["text"].combine_chunks())
+    del features, inner, follows
+    given = np.concatenate([model.tag(batch["text"])[1] for batch in by_size(
+        iter(sample.select(["text"]).to_batches()), "text")])
     model.slope, model.offset = probability_line(model.evidence(words.first, given), toxic)
     return model
 

@@ -201,3 +201,15 @@ def test_tokens_equal_the_reference_encoder(docs, empty, texts):
     assert {r["doc_id"]: r["ids"] for r in rows} == {i: encoder.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert all(bytes(r["decoded"]).decode() == (texts[r["doc_id"]] or "") for r in rows)
     assert byte_bpe.encode(empty, ranks).count() == 0
+
+
+def test_toxicity_fit_does_not_depend_on_its_blocks(spark, monkeypatch):
+    # Texts made up for the test; "zurgle" stands for an insult.
+    rows = [(i, " ".join(f"w{(7 * i + j * j) % 97}" for j in range(40)) + " zurgle" * (3 * (i % 4 == 0)), int(i % 4 == 0))
+            for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
+    whole = toxicity.fit(docs, "toxic", rounds=5)
+    monkeypatch.setattr(toxicity, "FIT_BLOCK", 100)
+    in_blocks = toxicity.fit(docs, "toxic", rounds=5)
+    assert whole.weights.any() and (whole.weights == in_blocks.weights).all()
+    assert (whole.slope, whole.offset) == (in_blocks.slope, in_blocks.offset)
