@@ -89,4 +89,4 @@ def scorecard_matrix_new_period(spark: SparkSession, base_dir: str) -> DataFrame
 def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each model feature has moved from the earlier period to the new one."""
     earlier, new = (transaction_features(txns) for txns in periods(spark, base_dir))
-    return feature_drift(earlier.persist(), new, FEATURE_COLUMNS, TEXT_COLUMNS)
+    return feature_drift(earlier, new, FEATURE_COLUMNS, TEXT_COLUMNS)

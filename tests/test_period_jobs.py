@@ -112,6 +112,12 @@ def test_drift_equals_a_plain_count(spark, small_dir):
         assert found[c]["groups"] == len(groups) and found[c]["drift"] == pytest.approx(drift, rel=1e-6)
 
 
+def test_drift_leaves_no_rows_cached(spark, small_dir):
+    spark.catalog.clearCache()
+    pj.feature_drift_report(spark, small_dir).collect()
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_scorecard_matrix_of_a_new_period(spark, small_dir):
     earlier, new = pj.periods(spark, small_dir)
     rows = pj.scorecard_matrix_new_period(spark, small_dir).toPandas()
