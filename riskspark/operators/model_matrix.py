@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators import encoding as enc
 from riskspark.operators.features import FEATURE_COLUMNS, TEXT_COLUMNS, CustomerMeasures, transaction_features
+from riskspark.session import staged
 
 MONEY_COLUMNS = ["Amount", "Value"]
 
@@ -30,11 +31,10 @@ class ModelMatrix:
     @classmethod
     def fit(cls, txns: DataFrame) -> "ModelMatrix":
         measures = CustomerMeasures.fit(txns)
-        rows = transaction_features(txns, measures).persist()
+        rows = staged(transaction_features(txns, measures), "features")
         medians = {c: m for c, m in enc.fit_medians(rows, FEATURE_COLUMNS).items() if m is not None}
         scaling = enc.fit_scaling(enc.impute_median(rows, list(medians), medians), list(medians))
         modes, values = enc.fit_modes(rows, TEXT_COLUMNS), enc.fit_categories(rows, TEXT_COLUMNS)
-        rows.unpersist()
         return cls(measures, {c: (medians[c], *scaling[c]) for c in medians},
                    {c: (modes[c], values[c]) for c in TEXT_COLUMNS if values[c]})
 
@@ -81,10 +81,9 @@ class ScorecardMatrix:
         """Learn from transactions with a ``target`` of 0 or 1."""
         woe = enc.WoEModel.fit(txns, target=target)
         columns = [*MONEY_COLUMNS, *[f"{f}_woe" for f in woe.features]]
-        rows = woe.transform(txns.select(*MONEY_COLUMNS, *woe.features)).persist()
+        rows = staged(woe.transform(txns.select(*MONEY_COLUMNS, *woe.features)), "encoded")
         medians = {c: m or 0.0 for c, m in enc.fit_medians(rows, columns).items()}
         scaling = enc.fit_scaling(enc.impute_median(rows, columns, medians), columns)
-        rows.unpersist()
         return cls(woe, {c: (medians[c], *scaling[c]) for c in columns})
 
     def save(self, path: str) -> None:

@@ -16,6 +16,7 @@ from riskspark.functions.calendar import utc_date
 from riskspark.operators import encoding as enc
 from riskspark.operators import features as feat
 from riskspark.plans.segments import RISK_LABELS_SQL, standin_risk_labels
+from riskspark.session import staged
 from riskspark.sources.tables import transactions
 
 _UTC_DATE = "(DATE '1970-01-01' + CAST(floor(epoch_us(TransactionStartTime) / 86400000000.0) AS INTEGER))"
@@ -258,7 +259,7 @@ MATRIX_CATEGORICAL = ["ProductCategory", "ChannelId", "ProviderId"]
 def preprocessing_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median-imputed, standardised numbers then mode-imputed one-hot categories."""
     df = transactions(spark, base_dir).select(
-        "TransactionId", *MATRIX_NUMERIC, *MATRIX_CATEGORICAL).persist()
+        "TransactionId", *MATRIX_NUMERIC, *MATRIX_CATEGORICAL)
     filled = enc.impute_median(df, MATRIX_NUMERIC, keep=["TransactionId", *MATRIX_CATEGORICAL])
     filled = enc.impute_mode(filled, MATRIX_CATEGORICAL)
     scaled = enc.standard_scale(filled, [c for c in MATRIX_NUMERIC if c in filled.columns])
@@ -272,9 +273,9 @@ def woe_scorecard_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """WoE-encoded categories and money columns, median-imputed and standardised."""
     df = transactions(spark, base_dir)
     woe = enc.WoEModel.fit(df)
-    encoded = woe.transform(df.select("TransactionId", "Amount", "Value", *enc.WOE_FEATURES))
+    encoded = staged(woe.transform(df.select("TransactionId", "Amount", "Value", *enc.WOE_FEATURES)), "encoded")
+    woe.table.unpersist()
     cols = ["Amount", "Value", *[f"{f}_woe" for f in enc.WOE_FEATURES]]
-    encoded = encoded.persist()
     filled = enc.impute_median(encoded, cols, keep=["TransactionId"])
     return enc.standard_scale(filled, cols)
 

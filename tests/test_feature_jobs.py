@@ -83,6 +83,12 @@ def test_woe_scorecard_matrix_is_standardised(spark, sf_dir):
     assert df.where(F.greatest(*[F.col(c).isNull() for c in cols])).count() == 0
 
 
+def test_woe_scorecard_matrix_leaves_no_rows_cached(spark, sf_dir):
+    spark.catalog.clearCache()
+    fj.woe_scorecard_matrix(spark, sf_dir).collect()
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_customer_measures_fixture(spark):
     rows = [("C1", 1000.0, 1000.0), ("C1", -20.0, 20.0), ("C2", 500.0, 500.0), ("C2", 300.0, 300.0),
             (None, 5.0, 5.0)]
