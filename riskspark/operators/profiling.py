@@ -9,6 +9,7 @@ reaches the driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -39,12 +40,21 @@ def _stack_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.explode(F.array(*parts)).alias("s")).select("s.column_name", "s.value")
 
 
+def _frequencies(df: DataFrame, columns: list[str], value: Column | None = None) -> DataFrame:
+    """(column_name, n) for each distinct value of each column that is not null, with ``value`` if given.
+
+    Every column is counted on its own, so a task holds the values of one column, not of all.
+    """
+    parts = [df.select(F.col(c).alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(
+        F.count(F.lit(1)).alias("n")).select(F.lit(c).alias("column_name"), *([] if value is None else [value]), "n")
+        for c in columns]
+    return reduce(DataFrame.union, parts)
+
+
 def column_overview(df: DataFrame) -> DataFrame:
     """Per column: SQL type, non-null count, exact distinct count; table shape on each row."""
     columns = df.columns
-    stacked = _stack_text(df, columns).where(F.col("value").isNotNull())
-    per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy("column_name").agg(
+    per_column = _frequencies(df, columns).groupBy("column_name").agg(
         F.sum("n").alias("non_null"), F.count(F.lit(1)).alias("distinct_values"))
     # Row count comes from the same kind of partial aggregate, not a second scan.
     total = df.agg(F.count(F.lit(1)).alias("row_count"))
@@ -97,8 +107,7 @@ def describe_all(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     parts = []
     if text_cols:
-        per_value = (_stack_text(df, text_cols).where(F.col("value").isNotNull())
-                     .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+        per_value = _frequencies(df, text_cols, F.col("value"))
         # The smallest text among the most frequent ones.
         summary = per_value.groupBy("column_name").agg(
             F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"), F.max("n").alias("freq"),

@@ -38,6 +38,17 @@ def test_column_overview(spark, folder, rows):
         c: (rows[c].count(), rows[c].nunique(), len(rows), len(rows.columns)) for c in rows.columns}
 
 
+def test_column_overview_tells_the_repeated_hour_apart(spark):
+    """Two instants that clocks show alike on the night summer time ends are two values."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.createDataFrame([(1730611800,), (1730615400,)], "at long").select(F.timestamp_seconds("at").alias("at"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert profiling.column_overview(times).first()["distinct_values"] == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_missing_values(spark, folder, rows):
     nulls = rows.isna().sum()
     found = [(r["column_name"], r["nulls"]) for r in profile_reports.missing_values(spark, folder).collect()]
