@@ -67,6 +67,41 @@ def saved_leaves(spark: SparkSession, path: str, tree_weights: list[float]) -> l
     return found
 
 
+# Cuts that one table of contributions covers; it has a row for every outcome of them.
+CUTS_PER_TABLE = 8
+
+
+def merged_tables(leaves: list[Leaf]) -> list[tuple[list[tuple[int, float]], dict[int, np.ndarray]]]:
+    """Sum the contributions of neighbouring leaves, which share most of their cuts.
+
+    Each table has its cuts (feature, threshold), and per feature the
+    contribution for every outcome of ``x > threshold``, the first cut fastest.
+    A row then costs a few look-ups per tree instead of some per leaf.
+    """
+    groups: list[tuple[dict[tuple[int, float], int], list[Leaf]]] = []
+    for leaf in leaves:
+        own = [(feature, cut) for feature, (over, up_to, _) in leaf.limits.items() for cut in (over, up_to) if abs(cut) < inf]
+        if not groups or len(groups[-1][0].keys() | set(own)) > max(CUTS_PER_TABLE, len(own)):
+            groups.append(({}, []))
+        cuts, members = groups[-1]
+        for cut in own:
+            cuts.setdefault(cut, len(cuts))
+        members.append(leaf)
+    tables = []
+    for cuts, members in groups:
+        outcomes, sums = np.arange(2 ** len(cuts)), {}
+        for leaf in members:
+            met = np.zeros(len(outcomes), dtype=np.int64)
+            for i, (feature, (over, up_to, _)) in enumerate(leaf.limits.items()):
+                above = (outcomes >> cuts[feature, over]) & 1 if over > -inf else 1
+                below = 1 - ((outcomes >> cuts[feature, up_to]) & 1) if up_to < inf else 1
+                met |= (above & below) << i
+            for feature, part in zip(leaf.limits, leaf.contributions().T):
+                sums[feature] = sums.get(feature, 0.0) + part[met]
+        tables.append((list(cuts), sums))
+    return tables
+
+
 def explained(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns, the probability of label 1 and what makes it up, for every row.
 
@@ -81,18 +116,18 @@ def explained(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFra
     trees.write().save(path)
     found = saved_leaves(spark, path, trees.treeWeights)
     base = float(sum(leaf.value * prod(share for _, _, share in leaf.limits.values()) for leaf in found))
-    tables = [(list(leaf.limits.items()), leaf.contributions()) for leaf in found if leaf.limits]
+    tables = merged_tables([leaf for leaf in found if leaf.limits])
 
     @F.pandas_udf("array<double>")
     def contributions(features: pd.Series) -> pd.Series:
-        x = np.array(features.tolist(), dtype=float).reshape(len(features), len(names)).T
+        x = np.ascontiguousarray(np.array(features.tolist(), dtype=float).reshape(len(features), len(names)).T)
         out = np.zeros(x.shape)
-        for limits, table in tables:
-            met = np.zeros(x.shape[1], dtype=np.int64)
-            for i, (feature, (over, up_to, _)) in enumerate(limits):
-                met |= ((x[feature] > over) & (x[feature] <= up_to)).astype(np.int64) << i
-            for i, (feature, _) in enumerate(limits):
-                out[feature] += table[met, i]
+        for cuts, sums in tables:
+            outcome = np.zeros(x.shape[1], dtype=np.int64)
+            for i, (feature, cut) in enumerate(cuts):
+                outcome |= (x[feature] > cut).astype(np.int64) << i
+            for feature, part in sums.items():
+                out[feature] += part[outcome]
         return pd.Series(list(out.T))
 
     for stage in model.stages[:-1]:
